@@ -11,7 +11,7 @@ from viewstore.functions.hours import (
     hour_start_utc,
     label_key,
 )
-from viewstore.functions.parsing import parse_dump_line, parse_failure_reason
+from viewstore.functions.parsing import parse_dump_line, parse_failure_reason, split_fields
 from viewstore.functions.predicates import (
     has_colon,
     has_namespace_prefix,
@@ -28,5 +28,6 @@ __all__ = [
     "label_key",
     "parse_dump_line",
     "parse_failure_reason",
+    "split_fields",
     "whole_title_matches",
 ]

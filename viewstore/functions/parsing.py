@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 _INTEGER = r"\A-?[0-9]+\z"
 
 
-def _fields(line: Column) -> Column:
-    # split() takes a regex; a single space is literal.  The limit -1 keeps
-    # trailing empty fields, so "a b 1 2 " has five fields.
+def split_fields(line: Column) -> Column:
+    """The line's fields as an array.
+
+    ``split`` takes a regex; a single space is literal.  The limit -1 keeps
+    trailing empty fields, so ``"a b 1 2 "`` has five fields.
+    """
     return F.split(line, " ", -1)
 
 
@@ -31,37 +34,30 @@ def _count(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
-def parse_failure_reason(line: Column) -> Column:
+def parse_failure_reason(line: Column, fields: Column) -> Column:
     """Why a line cannot be parsed, or null when it is valid.
 
     Reasons are checked in order: ``blank`` (empty line), ``field_count``
     (not exactly four fields), ``empty_field`` (empty lang or name) and
     ``bad_number`` (a count that is not a 64-bit base-10 integer).
     """
-    parts = _fields(line)
-    views = F.get(parts, 2)
-    bytes_ = F.get(parts, 3)
     return (
         F.when(line == "", F.lit("blank"))
-        .when(F.size(parts) != 4, F.lit("field_count"))
-        .when((F.get(parts, 0) == "") | (F.get(parts, 1) == ""), F.lit("empty_field"))
-        .when(_count(views).isNull() | _count(bytes_).isNull(), F.lit("bad_number"))
+        .when(F.size(fields) != 4, F.lit("field_count"))
+        .when((F.get(fields, 0) == "") | (F.get(fields, 1) == ""), F.lit("empty_field"))
+        .when(_count(F.get(fields, 2)).isNull() | _count(F.get(fields, 3)).isNull(), F.lit("bad_number"))
     )
 
 
-def parse_dump_line(line: Column) -> dict[str, Column]:
-    """Columns ``lang, name, views, bytes`` and ``reason`` parsed from a line.
+def parse_dump_line(line: Column, fields: Column) -> Column:
+    """A struct of ``lang, name, views, bytes, reason`` for a line and its fields.
 
-    The four fields are null unless the line is valid, so a caller keeps the
-    valid rows with ``reason IS NULL``.
+    The four values are only meaningful when ``reason`` is null.
     """
-    parts = _fields(line)
-    reason = parse_failure_reason(line)
-    ok = reason.isNull()
-    return {
-        "lang": F.when(ok, F.get(parts, 0)),
-        "name": F.when(ok, F.get(parts, 1)),
-        "views": F.when(ok, _count(F.get(parts, 2))),
-        "bytes": F.when(ok, _count(F.get(parts, 3))),
-        "reason": reason,
-    }
+    return F.struct(
+        F.get(fields, 0).alias("lang"),
+        F.get(fields, 1).alias("name"),
+        _count(F.get(fields, 2)).alias("views"),
+        _count(F.get(fields, 3)).alias("bytes"),
+        parse_failure_reason(line, fields).alias("reason"),
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewstore.functions.hours import hour_labels_from_name
-from viewstore.functions.parsing import parse_dump_line
+from viewstore.functions.parsing import parse_dump_line, split_fields
 from viewstore.schema import DUMP_FILE_NAME_PATTERN, HOUR_COLUMNS, RAW_COLUMNS
 
 _NAME_RE = re.compile(DUMP_FILE_NAME_PATTERN)
@@ -25,10 +25,17 @@ def parse_lines(df: DataFrame, line: str | Column = "line", keep: Iterable[str]
     """Parse a column of dump lines, keeping invalid lines with their reason.
 
     Returns ``keep`` columns, then ``lang, name, views, bytes, reason``.
+
+    The line is split once in a projection, and the fields are unpacked by a
+    generator.  The generator is a boundary the optimizer does not push
+    filters through, so later filters on ``name`` or ``reason`` do not
+    re-evaluate the split and the checks once per reference.
     """
+    keep = list(keep)
     line_col = F.col(line) if isinstance(line, str) else line
-    parsed = parse_dump_line(line_col)
-    return df.select(*keep, *[parsed[c].alias(c) for c in RAW_COLUMNS], parsed["reason"].alias("reason"))
+    staged = df.select(*keep, line_col.alias("_line"), split_fields(line_col).alias("_fields"))
+    parsed = parse_dump_line(F.col("_line"), F.col("_fields"))
+    return staged.select(*keep, F.inline(F.array(parsed)))
 
 
 def valid_lines(df: DataFrame, line: str | Column = "line", keep: Iterable[str] = ()) -> DataFrame:
