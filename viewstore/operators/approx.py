@@ -1,6 +1,8 @@
 """Approximate answers in bounded memory.
 
-* ``approx_distinct_pages`` uses HyperLogLog++ (``approx_count_distinct``).
+* ``approx_distinct_pages`` uses Theta sketches: exact while a group has
+  fewer distinct names than the sketch's nominal size, and about 0.8%
+  relative standard error above it (``lg_nominal_entries=14``).
 * ``approx_view_quantiles`` uses Spark's mergeable quantile summaries
   (``percentile_approx``) over page totals.
 * ``approx_top_pages`` uses a weighted Misra-Gries summary: every task keeps
@@ -83,10 +85,15 @@ def approx_top_pages(store: DataFrame, k: int = 10, capacity: int = 1000) -> Dat
     return top_pages(merged, k).select("lang", "name", F.col("views").alias("est_views"))
 
 
-def approx_distinct_pages(store: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct pages per day and language (HyperLogLog++)."""
+def approx_distinct_pages(store: DataFrame, lg_nominal_entries: int = 14) -> DataFrame:
+    """Estimated distinct pages per day and language (Theta sketch).
+
+    Sketches merge map-side, so a hot language costs one bounded sketch per
+    task rather than a shuffle of its names.
+    """
+    sketch = F.theta_sketch_agg("name", lg_nominal_entries)
     return store.groupBy(*DAY_COLUMNS, "lang").agg(
-        F.approx_count_distinct("name", rsd=relative_error).cast("double").alias("est_pages")
+        F.theta_sketch_estimate(sketch).cast("double").alias("est_pages")
     )
 
 
