@@ -32,6 +32,11 @@ QUERIES = {
     "new_pages_daily": store_jobs.new_pages_daily,
     "top_page_hourly_series": store_jobs.top_page_hourly_series,
     "filter_regex": dump_jobs.filter_regex,
+    "filter_colon": dump_jobs.filter_colon,
+    "filter_prefixes": dump_jobs.filter_prefixes,
+    "hour_from_filename": dump_jobs.hour_from_filename,
+    "page_totals": store_jobs.page_totals,
+    "top_pages_sql": store_jobs.top_pages_sql,
     "bad_line_report": dump_jobs.bad_line_report,
     "ingest_file_audit": dump_jobs.ingest_file_audit,
     "duplicate_pages_in_file": dump_jobs.duplicate_pages_in_file,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewstore.operators import quality
-from viewstore.operators.filters import drop_matching
+from viewstore.operators.filters import drop_matching, drop_namespaced, drop_prefixes
 from viewstore.operators.joins import join_small
 from viewstore.operators.ranking import top_pages
 from viewstore.plans.reports import write_top_report
@@ -28,6 +28,23 @@ def filter_regex(spark: SparkSession, folder: str) -> DataFrame:
     return drop_matching(rows).select("line_id", "lang", "name", "views", "bytes")
 
 
+def filter_colon(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid dump lines without a colon in the title (the ingest filter)."""
+    rows = valid_lines(count_lines(spark, folder), "line", keep=("line_id",))
+    return drop_namespaced(rows).select("line_id", "lang", "name", "views", "bytes")
+
+
+def filter_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid dump lines whose title starts with no namespace prefix."""
+    rows = valid_lines(count_lines(spark, folder), "line", keep=("line_id",))
+    return drop_prefixes(rows).select("line_id", "lang", "name", "views", "bytes")
+
+
+def hour_from_filename(spark: SparkSession, folder: str) -> DataFrame:
+    """The hour labels each delivered file's name stands for."""
+    return delivery_hours(hour_files(spark, folder)).select("file_id", "path", *HOUR_COLUMNS)
+
+
 def bad_line_report(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine table of every unparseable dump line, with its reason."""
     bad = quality.bad_lines(count_lines(spark, folder), hour_files(spark, folder))

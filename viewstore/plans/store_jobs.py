@@ -87,6 +87,16 @@ def cross_language_pages(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.cross_language_pages(page_counts(spark, folder))
 
 
+def page_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Total views per page over the whole store."""
+    return ranking.page_totals(page_counts(spark, folder))
+
+
+def top_pages_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """The all-time top-ten report, ranked by a SQL query over a temporary view."""
+    return ranking.top_pages_sql(spark, ranking.page_totals(page_counts(spark, folder)))
+
+
 def filter_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Store rows of the languages en, es and af."""
     return keep_languages(page_counts(spark, folder))

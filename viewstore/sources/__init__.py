@@ -10,6 +10,7 @@ from viewstore.sources.dumps import (
     check_dump_file_names,
     parse_lines,
     read_dump_files,
+    stamp_hour,
     valid_lines,
 )
 from viewstore.sources.store import LIVE_AREA, read_store, read_store_table
@@ -25,5 +26,6 @@ __all__ = [
     "read_dump_files",
     "read_store",
     "read_store_table",
+    "stamp_hour",
     "valid_lines",
 ]

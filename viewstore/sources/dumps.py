@@ -43,6 +43,11 @@ def valid_lines(df: DataFrame, line: str | Column = "line", keep: Iterable[str]
     return parse_lines(df, line, keep).where(F.col("reason").isNull()).drop("reason")
 
 
+def stamp_hour(df: DataFrame, year: str, month: str, day: str, hour: str) -> DataFrame:
+    """Add the four hour labels as constants, for rows of one known hour."""
+    return df.withColumns({"year": F.lit(year), "month": F.lit(month), "day": F.lit(day), "hour": F.lit(hour)})
+
+
 def check_dump_file_names(paths: Iterable[str]) -> None:
     """Fail before any job runs when a file is not named like an hourly dump."""
     bad = [p for p in paths if not _NAME_RE.fullmatch(posixpath.basename(p.rstrip("/")))]
