@@ -111,3 +111,11 @@ def test_parse_plan_splits_once(spark):
     plan = parsed._jdf.queryExecution().executedPlan().toString()
     assert plan.count("split(") == 1
     assert "Generate" in plan
+
+
+def test_stamp_hour(spark):
+    from viewstore.sources.dumps import stamp_hour
+
+    df = spark.createDataFrame([("en", "A", 1, 2)], "lang string, name string, views long, bytes long")
+    row = stamp_hour(df, "2012", "01", "01", "000000").first()
+    assert (row.year, row.month, row.day, row.hour) == ("2012", "01", "01", "000000")
