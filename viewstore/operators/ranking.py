@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from viewstore.operators.joins import join_small
 from viewstore.operators.numbering import number_rows
 from viewstore.schema import MAIN_PAGE
 
@@ -65,11 +66,13 @@ def rank_dense(totals: DataFrame) -> DataFrame:
     """Dense rank of every page by total views within its language.
 
     Distinct ``(lang, views)`` values are numbered with ``number_rows`` and
-    joined back; adaptive execution splits a join key that many pages share.
+    joined back: broadcast while the number of distinct values is small,
+    otherwise a shuffle join in which adaptive execution splits a key that
+    many pages share.
     """
     values = totals.select("lang", "views").distinct()
     levels = number_rows(values, [F.col("views").desc()], partition_by=["lang"], position="rank")
-    return totals.join(levels, ["lang", "views"]).select(
+    return join_small(totals, levels, ["lang", "views"]).select(
         "lang", "name", "views", F.col("rank").cast("int").alias("rank")
     )
 

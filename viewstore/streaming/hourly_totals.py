@@ -50,11 +50,11 @@ _SLACK = "1 hour"
 
 
 def _close_hours(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add a batch's rows to an open hour, or emit the hour when it times out."""
     if state.hasTimedOut:
         views, lines, _ = state.get
         state.remove()
-        yield pd.DataFrame([[*key, views, lines]], columns=[f.name for f in OUTPUT_SCHEMA.fields])
-        return
+        return iter([pd.DataFrame([[*key, views, lines]], columns=[f.name for f in OUTPUT_SCHEMA.fields])])
     views, lines, timeout_ms = state.get if state.exists else (0, 0, None)
     for batch in batches:
         views += int(batch["views"].sum())
@@ -62,7 +62,7 @@ def _close_hours(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         timeout_ms = int(batch["closes_ms"].max()) - _SLACK_MS
     state.update((views, lines, timeout_ms))
     state.setTimeoutTimestamp(timeout_ms)
-    yield pd.DataFrame(columns=[f.name for f in OUTPUT_SCHEMA.fields])
+    return iter([])
 
 
 def start_language_hourly_stream(
