@@ -4,7 +4,8 @@ Every delivery belongs to the clock hour in its file name.  A file that
 lands more than ``close_after_hours`` after its hour ends is late and
 ignored; that test uses the file's landing time, so it is exact.  Stream time
 is the landing time of the files seen so far (the event-time watermark):
-an open hour's running ``views`` and ``lines`` are kept in the state store,
+an open hour's running ``views`` and ``lines`` per language are kept in the
+state store (one state entry per hour, fed by per-task partial sums),
 and once stream time passes the hour's closing time the hour is emitted, once,
 to the output table through the exactly-once file sink, and its state is
 dropped.  ``hourly_totals`` reads the closed hours and, for a stream that
@@ -35,10 +36,17 @@ OUTPUT_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in KEY_COLUMNS]
     + [T.StructField("views", T.LongType()), T.StructField("lines", T.LongType())]
 )
+# Per-file partial sums: one row per hour and language of each input task.
+_PARTIAL_SCHEMA = T.StructType(
+    OUTPUT_SCHEMA.fields
+    + [T.StructField("closes_ms", T.LongType()), T.StructField("landed_at", T.TimestampType())]
+)
+# State of one open hour: its languages with their running sums.
 STATE_SCHEMA = T.StructType(
     [
-        T.StructField("views", T.LongType()),
-        T.StructField("lines", T.LongType()),
+        T.StructField("langs", T.ArrayType(T.StringType())),
+        T.StructField("views", T.ArrayType(T.LongType())),
+        T.StructField("lines", T.ArrayType(T.LongType())),
         T.StructField("timeout_ms", T.LongType()),
     ]
 )
@@ -49,18 +57,42 @@ _SLACK_MS = 3_600_000
 _SLACK = "1 hour"
 
 
+def _partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sum each input task's rows per hour and language before the shuffle."""
+    keys = list(KEY_COLUMNS)
+    for batch in batches:
+        if batch.empty:
+            continue
+        yield (
+            batch.assign(lines=1)
+            .groupby(keys, as_index=False, sort=False)
+            .agg(views=("views", "sum"), lines=("lines", "sum"), closes_ms=("closes_ms", "max"),
+                 landed_at=("landed_at", "max"))
+        )
+
+
 def _close_hours(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a batch's rows to an open hour, or emit the hour when it times out."""
+    """Add a batch's sums to an open hour, or emit the hour when it times out."""
+    columns = [f.name for f in OUTPUT_SCHEMA.fields]
     if state.hasTimedOut:
-        views, lines, _ = state.get
+        langs, views, lines, _ = state.get
         state.remove()
-        return iter([pd.DataFrame([[*key, views, lines]], columns=[f.name for f in OUTPUT_SCHEMA.fields])])
-    views, lines, timeout_ms = state.get if state.exists else (0, 0, None)
+        closed = pd.DataFrame({"lang": list(langs), "views": list(views), "lines": list(lines)})
+        for name, value in zip(HOUR_COLUMNS, key):
+            closed[name] = value
+        return iter([closed[columns]])
+    if state.exists:
+        langs, views, lines, timeout_ms = state.get
+        sums = pd.DataFrame({"lang": list(langs), "views": list(views), "lines": list(lines)})
+    else:
+        sums, timeout_ms = pd.DataFrame({"lang": [], "views": [], "lines": []}), None
+    parts = [sums]
     for batch in batches:
-        views += int(batch["views"].sum())
-        lines += len(batch)
+        parts.append(batch[["lang", "views", "lines"]])
         timeout_ms = int(batch["closes_ms"].max()) - _SLACK_MS
-    state.update((views, lines, timeout_ms))
+    sums = pd.concat(parts, ignore_index=True).groupby("lang", as_index=False, sort=True).sum()
+    state.update((sums["lang"].tolist(), sums["views"].astype("int64").tolist(),
+                  sums["lines"].astype("int64").tolist(), timeout_ms))
     state.setTimeoutTimestamp(timeout_ms)
     return iter([])
 
@@ -74,7 +106,11 @@ def start_language_hourly_stream(
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start emitting closed hourly per-language totals of files landing under ``landing``."""
+    """Start emitting closed hourly per-language totals of files landing under ``landing``.
+
+    Each input task first sums its rows per hour and language, so the state
+    of an hour receives at most a few rows per file, however large the files.
+    """
     rows = read_dump_stream(spark, landing, max_files_per_trigger)
     start = hour_start_utc(F.col("year"), F.col("month"), F.col("day"), F.substring("hour", 1, 2))
     closes = start + F.make_interval(hours=F.lit(1 + close_after_hours))
@@ -84,7 +120,8 @@ def start_language_hourly_stream(
         .withColumn("closes_ms", F.unix_millis("closes_at"))
         .select(*KEY_COLUMNS, "views", "closes_ms", "landed_at")
     )
-    closed = on_time.withWatermark("landed_at", _SLACK).groupBy(*KEY_COLUMNS).applyInPandasWithState(
+    partial = on_time.mapInPandas(_partial_sums, _PARTIAL_SCHEMA)
+    closed = partial.withWatermark("landed_at", _SLACK).groupBy(*HOUR_COLUMNS).applyInPandasWithState(
         _close_hours, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
     writer = closed.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
@@ -96,11 +133,14 @@ def start_language_hourly_stream(
 def open_hours(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Hours still open in the stream's checkpoint, with their running totals."""
     state = spark.read.format("statestore").load(checkpoint)
-    return state.select(
-        *[F.col(f"key.{c}").alias(c) for c in KEY_COLUMNS],
+    sums = F.arrays_zip(
+        F.col("value.groupState.langs").alias("lang"),
         F.col("value.groupState.views").alias("views"),
         F.col("value.groupState.lines").alias("lines"),
     )
+    return state.select(*[F.col(f"key.{c}").alias(c) for c in HOUR_COLUMNS], F.inline(sums)).select(
+        *KEY_COLUMNS, "views", "lines"
+    )
 
 
 def hourly_totals(spark: SparkSession, out: str, checkpoint: str, include_open: bool = True) -> DataFrame:
