@@ -23,6 +23,9 @@ QUERIES = {
     "language_hourly_totals": store_jobs.language_hourly_totals,
     "language_totals": store_jobs.language_totals,
     "top_languages": store_jobs.top_languages,
+    "language_daily_share": store_jobs.language_daily_share,
+    "page_active_hours": store_jobs.page_active_hours,
+    "top10_streaks": store_jobs.top10_streaks,
     "bytes_by_language": store_jobs.bytes_by_language,
     "hour_summary": store_jobs.hour_summary,
     "missing_hours": store_jobs.missing_hours_report,

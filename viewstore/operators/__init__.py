@@ -31,8 +31,10 @@ from viewstore.operators.rollups import (
     bytes_by_language,
     daily_page_totals,
     hour_summary,
+    language_daily_share,
     language_hourly_totals,
     language_totals,
+    page_active_hours,
     top_languages,
 )
 from viewstore.operators.trends import hourly_spikes, new_pages_daily, top_page_hourly_series, trending_pages
@@ -57,6 +59,7 @@ __all__ = [
     "join_small",
     "keep_all",
     "keep_languages",
+    "language_daily_share",
     "language_hourly_totals",
     "language_totals",
     "late_deliveries",
@@ -67,6 +70,7 @@ __all__ = [
     "new_pages_daily",
     "number_rows",
     "order_by_language_total",
+    "page_active_hours",
     "page_totals",
     "rank_all_pages",
     "rank_dense",

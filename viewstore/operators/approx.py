@@ -52,18 +52,28 @@ def _shrink(summary: pd.DataFrame, capacity: int) -> pd.DataFrame:
 
 
 def _summarize(capacity: int):
+    def merge(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        merged = pd.concat(parts, ignore_index=True)
+        return merged.groupby(["lang", "name"], sort=False, as_index=False)["count"].sum()
+
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.DataFrame({"lang": pd.Series(dtype=object), "name": pd.Series(dtype=object),
-                                "count": pd.Series(dtype="int64")})
+        # Per-batch sums are buffered and folded into the summary only when
+        # the buffer outgrows a multiple of the summary's bound, so the work
+        # per row stays constant and the memory stays bounded.
+        parts: list[pd.DataFrame] = []
+        buffered = 0
+        langs = 1
         for batch in batches:
             part = batch.groupby(["lang", "name"], sort=False, as_index=False)["views"].sum()
             part = part.rename(columns={"views": "count"})
-            merged = pd.concat([summary, part], ignore_index=True)
-            summary = merged.groupby(["lang", "name"], sort=False, as_index=False)["count"].sum()
-            if len(summary) > 4 * capacity * max(1, summary["lang"].nunique()):
-                summary = _shrink(summary, capacity)
-        summary = _shrink(summary, capacity)
-        yield summary.astype({"count": "int64"})
+            parts.append(part)
+            buffered += len(part)
+            langs = max(langs, part["lang"].nunique())
+            if buffered > 4 * capacity * langs:
+                summary = _shrink(merge(parts), capacity)
+                parts, buffered = [summary], len(summary)
+        if parts:
+            yield _shrink(merge(parts), capacity).astype({"count": "int64"})
 
     return summarize
 

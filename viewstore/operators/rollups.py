@@ -73,3 +73,26 @@ def hour_summary(store: DataFrame) -> DataFrame:
         F.count_distinct("lang", "name").alias("pages"),
         F.count_if(F.col("bytes").isNull()).alias("null_bytes"),
     )
+
+
+def language_daily_share(store: DataFrame) -> DataFrame:
+    """Per day and language: views and the language's share of the day's views.
+
+    The day total comes from a window over the per-language sums of the day,
+    which holds one row per language.
+    """
+    sums = store.groupBy(*DAY_COLUMNS, "lang").agg(F.sum("views").alias("views"))
+    day_total = F.sum("views").over(Window.partitionBy(*DAY_COLUMNS))
+    share = F.when(day_total > 0, F.col("views").cast("double") / day_total)
+    return sums.withColumn("share", share)
+
+
+def page_active_hours(store: DataFrame) -> DataFrame:
+    """Per page: the number of stored hours it appears in, and its first and
+    last hour as ``YYYYMMDDHHMMSS`` labels."""
+    key = F.concat(*[F.col(c) for c in HOUR_COLUMNS])
+    return store.groupBy("lang", "name").agg(
+        F.count_distinct(*[F.col(c) for c in HOUR_COLUMNS]).alias("hours"),
+        F.min(key).alias("first_hour"),
+        F.max(key).alias("last_hour"),
+    )

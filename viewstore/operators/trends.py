@@ -85,3 +85,34 @@ def top_page_hourly_series(store: DataFrame, k: int = 10) -> DataFrame:
     leaders = top_pages(page_totals(store), k).select("lang", "name")
     rows = join_small(store.select("lang", "name", "views", *HOUR_COLUMNS), leaders, ["lang", "name"], "left_semi")
     return rows.groupBy("lang", "name", *HOUR_COLUMNS).agg(F.sum("views").alias("views"))
+
+
+def top_streaks(store: DataFrame, k: int = 10) -> DataFrame:
+    """Runs of consecutive clock hours in which a page is in its language's
+    hourly top ``k``.
+
+    Hourly top lists come from the ``WindowGroupLimit`` top-k per hour label
+    set.  A page's top hours are numbered in order; hour index minus that
+    number is constant along a run of consecutive hours (gaps and islands).
+    The numbering window holds one page's top hours, at most one row per
+    stored hour.
+    """
+    hourly = page_totals(store, by=(*HOUR_COLUMNS, "lang", "name"))
+    tops = top_pages(hourly, k, partition_by=(*HOUR_COLUMNS, "lang"))
+    day = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
+    index = F.datediff(day, F.lit("1970-01-01").cast("date")) * 24 + F.substring("hour", 1, 2).cast("int")
+    per_hour = tops.groupBy("lang", "name", index.alias("_h")).agg(F.sum("views").alias("views"))
+    order = Window.partitionBy("lang", "name").orderBy("_h")
+    runs = per_hour.withColumn("_run", F.col("_h") - F.row_number().over(order))
+    streaks = runs.groupBy("lang", "name", "_run").agg(
+        F.min("_h").alias("_first"), F.max("_h").alias("_last"), F.count(F.lit(1)).alias("hours"),
+        F.sum("views").alias("views"),
+    )
+
+    def label(h):
+        date = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col(h) / 24).cast("int"))
+        return F.concat(F.date_format(date, "yyyyMMdd"), F.lpad((F.col(h) % 24).cast("string"), 2, "0"))
+
+    return streaks.select(
+        "lang", "name", label("_first").alias("first_hour"), label("_last").alias("last_hour"), "hours", "views"
+    )

@@ -219,3 +219,18 @@ def approx_view_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_page_views(spark: SparkSession, folder: str) -> DataFrame:
     """Next-day view forecasts for each language's top ten pages."""
     return forecast.forecast_page_views(page_counts(spark, folder))
+
+
+def language_daily_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's views and share of all views, per day."""
+    return rollups.language_daily_share(page_counts(spark, folder))
+
+
+def page_active_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """How many stored hours each page appears in, with its first and last hour."""
+    return rollups.page_active_hours(page_counts(spark, folder))
+
+
+def top10_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive hours in which a page stays in its language's hourly top ten."""
+    return trends.top_streaks(page_counts(spark, folder), 10)
