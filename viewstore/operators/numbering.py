@@ -9,8 +9,11 @@ all pages, that task holds a third of the data.  ``number_rows`` instead:
 2. tags each row with its task and its index inside the task
    (``monotonically_increasing_id`` packs both) and materializes that once in
    the checkpoint folder so every later step sees the same numbering;
-3. turns per-task row counts (one row per task) into start offsets; and
-4. subtracts the position of each group's first row.
+3. counts rows per task and group, a table with at most one row per task
+   and group present in it, and turns it into the number of rows of the
+   same group in earlier tasks; and
+4. joins that small table back: a row's position is the rows of its group
+   in earlier tasks plus its distance from its group's first row in its task.
 
 The order must be total (unique keys), as it is for page totals ordered by
 views and then title.
@@ -35,7 +38,8 @@ def number_rows(
     position: str = "pos",
 ) -> DataFrame:
     """Add ``position``: 1..n within each ``partition_by`` group, in ``order``."""
-    sort_keys = [F.col(c).asc() for c in partition_by] + list(order)
+    groups = list(partition_by)
+    sort_keys = [F.col(c).asc() for c in groups] + list(order)
     ordered = materialize(
         df.orderBy(*sort_keys)
         .withColumn("_mid", F.monotonically_increasing_id())
@@ -47,21 +51,18 @@ def number_rows(
         )
         .drop("_mid")
     )
-    # One row per task: small by construction, so a single-partition window
-    # and a broadcast are safe here.
-    task_sizes = ordered.groupBy("_task").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    task_starts = task_sizes.select(
-        "_task", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")
+    # Rows are sorted by group first, so a group occupies a run of tasks and
+    # this table has at most (tasks + groups) rows.  Its window holds one
+    # group's tasks.
+    spans = ordered.groupBy("_task", *groups).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_index").alias("_first")
     )
-    numbered = ordered.join(F.broadcast(task_starts), "_task").withColumn(
-        "_global", F.col("_start") + F.col("_index") + 1
-    )
-    if partition_by:
-        group_starts = numbered.groupBy(*partition_by).agg(F.min("_global").alias("_first"))
-        numbered = join_small(numbered, group_starts, list(partition_by))
-        value = F.col("_global") - F.col("_first") + 1
-        numbered = numbered.withColumn(position, value).drop("_first")
+    earlier = Window.partitionBy(*groups).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select("_task", *groups, "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    if groups:
+        numbered = join_small(ordered, spans, ["_task", *groups])
     else:
-        numbered = numbered.withColumn(position, F.col("_global"))
-    return numbered.drop("_task", "_index", "_start", "_global")
+        # One row per task: bounded by the task count, safe to broadcast.
+        numbered = ordered.join(F.broadcast(spans), "_task")
+    value = F.col("_before") + F.col("_index") - F.col("_first") + 1
+    return numbered.withColumn(position, value).drop("_task", "_index", "_first", "_before")
