@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from viewstore.operators.quality import late_deliveries, missing_dump_files, missing_hours, repeated_hour_loads
 

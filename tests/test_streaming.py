@@ -5,7 +5,6 @@ import gzip
 import os
 from pathlib import Path
 
-from pyspark.sql import functions as F
 
 from viewstore.sources.store import read_store
 from viewstore.streaming.hourly_totals import hourly_totals, start_language_hourly_stream
