@@ -18,13 +18,52 @@ from viewstore.schema import HOUR_COLUMNS, STORE_COLUMNS, STORE_SCHEMA
 LIVE_AREA = "_live"
 
 
+def _filesystem(spark: SparkSession, path: str):
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    hpath, fs = _filesystem(spark, path)
     return bool(fs.exists(hpath))
 
 
+def _period_paths(spark: SparkSession, root: str, labels: list, first_hour: str | None,
+                  last_hour: str | None) -> list[str] | None:
+    """Partition folders that can hold rows of the period, or None for all.
+
+    File sources list every file under the folders they are given before
+    partition pruning; handing them only the folders of the period keeps
+    that listing proportional to the period instead of the whole store.
+    Equality labels name one folder; an hour span globs the day folders (one
+    listing call) and keeps those whose ``YYYYMMDD`` can fall in the span.
+    """
+    prefix = []
+    for column, value in zip(HOUR_COLUMNS, labels):
+        if value is None:
+            break
+        prefix.append(f"{column}={value}")
+    if prefix:
+        path = "/".join([root, *prefix])
+        return [path] if _exists(spark, path) else []
+    if first_hour is None and last_hour is None:
+        return None
+    pattern, fs = _filesystem(spark, f"{root}/year=*/month=*/day=*")
+    statuses = fs.globStatus(pattern) or []
+    lo = (first_hour or "")[:8]
+    hi = (last_hour or "\uffff")[:8]
+    days = []
+    for status in statuses:
+        if not status.isDirectory():
+            continue
+        path = status.getPath().toString()
+        parts = dict(p.split("=", 1) for p in path.rsplit("/", 3)[1:] if "=" in p)
+        key = parts.get("year", "") + parts.get("month", "") + parts.get("day", "")
+        if lo <= key <= hi:
+            days.append(path)
+    return sorted(days)
+
+
 def read_store_table(spark: SparkSession, root: str) -> DataFrame:
     """The batch part of the store only, with all eight columns typed."""
     return spark.read.schema(STORE_SCHEMA).parquet(root).select(*STORE_COLUMNS)
@@ -44,12 +83,19 @@ def read_store(
 
     ``year``/``month``/``day``/``hour`` select one year, month, day or hour;
     ``first_hour``/``last_hour`` bound ``year||month||day||hour`` inclusively
-    as strings (14 characters, e.g. ``20240303060000``).  All of these are
-    predicates on partition columns, so only matching partitions are listed
-    and read.  Reading from the root (not a sub-folder) keeps the outer labels.
+    as strings (14 characters, e.g. ``20240303060000``).  Only the partition
+    folders of the period are listed (see ``_period_paths``), ``basePath``
+    keeps the outer labels, and the same conditions stay as partition filters.
     """
-    df = read_store_table(spark, root)
-    live = f"{root.rstrip('/')}/{LIVE_AREA}"
+    root = root.rstrip("/")
+    paths = _period_paths(spark, root, [year, month, day, hour], first_hour, last_hour)
+    if paths is None:
+        df = read_store_table(spark, root)
+    elif paths:
+        df = spark.read.schema(STORE_SCHEMA).option("basePath", root).parquet(*paths).select(*STORE_COLUMNS)
+    else:
+        df = spark.createDataFrame([], STORE_SCHEMA)
+    live = f"{root}/{LIVE_AREA}"
     if _exists(spark, f"{live}/_spark_metadata"):
         df = df.unionByName(spark.read.schema(STORE_SCHEMA).parquet(live).select(*STORE_COLUMNS))
     for column, value in zip(HOUR_COLUMNS, (year, month, day, hour)):
