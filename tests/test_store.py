@@ -179,3 +179,18 @@ def test_compact_keeps_rows(spark, sf001, tmp_path):
     assert before == after
     for hour_dir in Path(root).glob("year=*/month=*/day=*/hour=*"):
         assert len(list(hour_dir.glob("*.parquet"))) <= 4
+
+
+def test_period_lists_only_its_folders(spark, tmp_path):
+    from viewstore.sources.store import _period_paths
+
+    root = str(tmp_path / "store")
+    rows = [("en", "A", 1, 1, "2024", "03", d, "000000") for d in ("01", "02", "03")]
+    spark.createDataFrame(rows, "lang string, name string, views long, bytes long, year string, month string, "
+                                "day string, hour string").write.partitionBy("year", "month", "day", "hour").parquet(root)
+    span = _period_paths(spark, root, [None] * 4, "20240302000000", "20240303235959")
+    assert [p.rsplit("/", 1)[-1] for p in span] == ["day=02", "day=03"]
+    assert _period_paths(spark, root, ["2024", "03", "01", None], None, None)[0].endswith("day=01")
+    assert _period_paths(spark, root, ["2023", None, None, None], None, None) == []
+    assert read_store(spark, root, year="2023").count() == 0
+    assert read_store(spark, root, first_hour="20240302000000", last_hour="20240303235959").count() == 2
