@@ -10,6 +10,7 @@ owns ``<root>/_live``; ``read_store`` shows it together with the batch part.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewstore.operators.filters import PageFilter, drop_namespaced
@@ -27,12 +28,19 @@ def start_ingest_stream(
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
     query_name: str | None = None,
+    files_per_hour: int = 4,
 ) -> StreamingQuery:
-    """Start appending rows of files landing under ``landing`` to the store at ``root``."""
+    """Start appending rows of files landing under ``landing`` to the store at ``root``.
+
+    As in the batch writer, each micro-batch is shuffled on the hour labels
+    plus a page salt, so a batch writes at most ``files_per_hour`` files into
+    each hour instead of one per input file.
+    """
     rows = read_dump_stream(spark, landing, max_files_per_trigger).transform(page_filter)
+    salt = F.pmod(F.xxhash64("lang", "name"), F.lit(files_per_hour))
+    spread = rows.select(*STORE_COLUMNS).repartition(*[F.col(c) for c in HOUR_COLUMNS], salt)
     writer = (
-        rows.select(*STORE_COLUMNS)
-        .writeStream.format("parquet")
+        spread.writeStream.format("parquet")
         .partitionBy(*HOUR_COLUMNS)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
