@@ -119,3 +119,13 @@ def test_stamp_hour(spark):
     df = spark.createDataFrame([("en", "A", 1, 2)], "lang string, name string, views long, bytes long")
     row = stamp_hour(df, "2012", "01", "01", "000000").first()
     assert (row.year, row.month, row.day, row.hour) == ("2012", "01", "01", "000000")
+
+
+def test_strict_read_fails_on_a_bad_line(spark, tmp_path):
+    good = tmp_path / "pagecounts-20240101-000000"
+    good.write_text("en A 1 10\nen B 2 20\n", encoding="utf-8")
+    assert read_dump_files(spark, [str(good)], strict=True).count() == 2
+    bad = tmp_path / "pagecounts-20240101-010000"
+    bad.write_text("en A 1 10\nen B x 20\n", encoding="utf-8")
+    with pytest.raises(Exception, match="malformed dump line"):
+        read_dump_files(spark, [str(bad)], strict=True).collect()

@@ -60,14 +60,16 @@ def read_dump_files(
     paths: str | list[str],
     with_hour: bool = True,
     keep_invalid: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Read hourly dump files into ``lang, name, views, bytes`` rows.
 
     Lines are read verbatim (no quoting) and split on single spaces into the
     fixed four-column schema; malformed lines are skipped unless
-    ``keep_invalid``.  With ``with_hour`` the four hour labels are taken from
-    each file's base name and a file whose name does not match is an error.
-    The hidden ``_metadata`` columns of the file source supply the names.
+    ``keep_invalid``, and with ``strict`` the first one fails the job.  With
+    ``with_hour`` the four hour labels are taken from each file's base name
+    and a file whose name does not match is an error.  The hidden
+    ``_metadata`` columns of the file source supply the names.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     raw = spark.read.text(paths)
@@ -79,6 +81,11 @@ def read_dump_files(
         F.col("_metadata.file_name").alias("file_name"),
     )
     parsed = parse_lines(lines, "line", keep=("line", "file_path", "file_name"))
+    if strict:
+        failure = F.raise_error(F.concat(F.lit("malformed dump line ("), F.col("reason"), F.lit(") in "),
+                                         F.col("file_path"), F.lit(": "), F.col("line")))
+        parsed = parsed.withColumn("reason", F.when(F.col("reason").isNull(), F.col("reason")).otherwise(
+            failure.cast("string")))
     if not keep_invalid:
         parsed = parsed.where(F.col("reason").isNull())
     if with_hour:
