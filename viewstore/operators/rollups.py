@@ -90,9 +90,10 @@ def language_daily_share(store: DataFrame) -> DataFrame:
 def page_active_hours(store: DataFrame) -> DataFrame:
     """Per page: the number of stored hours it appears in, and its first and
     last hour as ``YYYYMMDDHHMMSS`` labels."""
-    key = F.concat(*[F.col(c) for c in HOUR_COLUMNS])
-    return store.groupBy("lang", "name").agg(
-        F.count_distinct(*[F.col(c) for c in HOUR_COLUMNS]).alias("hours"),
-        F.min(key).alias("first_hour"),
-        F.max(key).alias("last_hour"),
+    key = F.concat(*[F.col(c) for c in HOUR_COLUMNS]).alias("_hour")
+    page_hours = store.select("lang", "name", key).distinct()
+    return page_hours.groupBy("lang", "name").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.min("_hour").alias("first_hour"),
+        F.max("_hour").alias("last_hour"),
     )
