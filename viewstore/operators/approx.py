@@ -78,12 +78,13 @@ def _summarize(capacity: int):
     return summarize
 
 
-def approx_top_pages(store: DataFrame, k: int = 10, capacity: int = 1000) -> DataFrame:
+def approx_top_pages(store: DataFrame, k: int = 10, capacity: int = 200) -> DataFrame:
     """Approximate top ``k`` pages per language with ``est_views``.
 
     With ``capacity`` counters the estimate of a page is within ``T/(capacity+1)``
-    of its true total (``T``: the language total), so the default 1000 keeps
-    the error under 0.1% of ``T``.
+    of its true total (``T``: the language total), so the default 200 keeps
+    the error under 0.5% of ``T``.  The shuffle carries at most ``capacity``
+    rows per language and task: pick the smallest capacity the error allows.
     """
     if capacity < k:
         raise ValueError("capacity must be at least k")
