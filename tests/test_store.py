@@ -168,29 +168,35 @@ def test_report_round_trips_odd_titles(spark, tmp_path):
 
 
 def test_compact_keeps_rows(spark, sf001, tmp_path):
+    from viewstore.sinks.store_writer import fragmented_hours
+
     from viewstore.plans.tables import page_counts
 
     root = str(tmp_path / f"store-{uuid.uuid4().hex[:6]}")
     source = page_counts(spark, sf001).where("day IN ('01', '02')")
     source.repartition(24).write.partitionBy("year", "month", "day", "hour").parquet(root)
     before = sorted(tuple(r) for r in read_store(spark, root).collect())
-    compact_store(spark, root, files_per_hour=4)
+    assert fragmented_hours(spark, root, 4)
+    rewritten = compact_store(spark, root, files_per_hour=4)
+    assert rewritten
     after = sorted(tuple(r) for r in read_store(spark, root).collect())
     assert before == after
     for hour_dir in Path(root).glob("year=*/month=*/day=*/hour=*"):
         assert len(list(hour_dir.glob("*.parquet"))) <= 4
+    assert fragmented_hours(spark, root, 4) == []
+    assert compact_store(spark, root, files_per_hour=4) == []
 
 
 def test_period_lists_only_its_folders(spark, tmp_path):
-    from viewstore.sources.store import _period_paths
+    from viewstore.sources.store import period_folders
 
     root = str(tmp_path / "store")
     rows = [("en", "A", 1, 1, "2024", "03", d, "000000") for d in ("01", "02", "03")]
     spark.createDataFrame(rows, "lang string, name string, views long, bytes long, year string, month string, "
                                 "day string, hour string").write.partitionBy("year", "month", "day", "hour").parquet(root)
-    span = _period_paths(spark, root, [None] * 4, "20240302000000", "20240303235959")
+    span = period_folders(spark, root, [None] * 4, "20240302000000", "20240303235959")
     assert [p.rsplit("/", 1)[-1] for p in span] == ["day=02", "day=03"]
-    assert _period_paths(spark, root, ["2024", "03", "01", None], None, None)[0].endswith("day=01")
-    assert _period_paths(spark, root, ["2023", None, None, None], None, None) == []
+    assert period_folders(spark, root, ["2024", "03", "01", None], None, None)[0].endswith("day=01")
+    assert period_folders(spark, root, ["2023", None, None, None], None, None) == []
     assert read_store(spark, root, year="2023").count() == 0
     assert read_store(spark, root, first_hour="20240302000000", last_hour="20240303235959").count() == 2

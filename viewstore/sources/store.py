@@ -18,17 +18,18 @@ from viewstore.schema import HOUR_COLUMNS, STORE_COLUMNS, STORE_SCHEMA
 LIVE_AREA = "_live"
 
 
-def _filesystem(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """A Hadoop ``Path`` and its file system, for metadata calls on the driver."""
     hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _filesystem(spark, path)
+    hpath, fs = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
-def _period_paths(spark: SparkSession, root: str, labels: list, first_hour: str | None,
+def period_folders(spark: SparkSession, root: str, labels: list, first_hour: str | None,
                   last_hour: str | None) -> list[str] | None:
     """Partition folders that can hold rows of the period, or None for all.
 
@@ -48,7 +49,7 @@ def _period_paths(spark: SparkSession, root: str, labels: list, first_hour: str
         return [path] if _exists(spark, path) else []
     if first_hour is None and last_hour is None:
         return None
-    pattern, fs = _filesystem(spark, f"{root}/year=*/month=*/day=*")
+    pattern, fs = hadoop_path(spark, f"{root}/year=*/month=*/day=*")
     statuses = fs.globStatus(pattern) or []
     lo = (first_hour or "")[:8]
     hi = (last_hour or "\uffff")[:8]
@@ -84,11 +85,11 @@ def read_store(
     ``year``/``month``/``day``/``hour`` select one year, month, day or hour;
     ``first_hour``/``last_hour`` bound ``year||month||day||hour`` inclusively
     as strings (14 characters, e.g. ``20240303060000``).  Only the partition
-    folders of the period are listed (see ``_period_paths``), ``basePath``
+    folders of the period are listed (see ``period_folders``), ``basePath``
     keeps the outer labels, and the same conditions stay as partition filters.
     """
     root = root.rstrip("/")
-    paths = _period_paths(spark, root, [year, month, day, hour], first_hour, last_hour)
+    paths = period_folders(spark, root, [year, month, day, hour], first_hour, last_hour)
     if paths is None:
         df = read_store_table(spark, root)
     elif paths:
