@@ -200,3 +200,11 @@ def test_period_lists_only_its_folders(spark, tmp_path):
     assert period_folders(spark, root, ["2023", None, None, None], None, None) == []
     assert read_store(spark, root, year="2023").count() == 0
     assert read_store(spark, root, first_hour="20240302000000", last_hour="20240303235959").count() == 2
+
+
+def test_period_on_unpartitioned_table(spark, sf001):
+    rows = read_store(spark, f"{sf001}/page_counts.parquet", year="2024", month="03", day="05")
+    assert rows.count() > 0
+    assert {r.day for r in rows.select("day").distinct().collect()} == {"05"}
+    span = read_store(spark, f"{sf001}/page_counts.parquet", first_hour="20240305000000", last_hour="20240305015959")
+    assert {r.hour[:2] for r in span.select("hour").distinct().collect()} <= {"00", "01"}

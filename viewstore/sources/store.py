@@ -38,7 +38,12 @@ def period_folders(spark: SparkSession, root: str, labels: list, first_hour: str
     that listing proportional to the period instead of the whole store.
     Equality labels name one folder; an hour span globs the day folders (one
     listing call) and keeps those whose ``YYYYMMDD`` can fall in the span.
+    A root without ``year=`` folders (a single file or a flat table) is read
+    whole and filtered.
     """
+    years, fs = hadoop_path(spark, f"{root}/year=*")
+    if not fs.globStatus(years):
+        return None
     prefix = []
     for column, value in zip(HOUR_COLUMNS, labels):
         if value is None:
@@ -49,7 +54,7 @@ def period_folders(spark: SparkSession, root: str, labels: list, first_hour: str
         return [path] if _exists(spark, path) else []
     if first_hour is None and last_hour is None:
         return None
-    pattern, fs = hadoop_path(spark, f"{root}/year=*/month=*/day=*")
+    pattern, _ = hadoop_path(spark, f"{root}/year=*/month=*/day=*")
     statuses = fs.globStatus(pattern) or []
     lo = (first_hour or "")[:8]
     hi = (last_hour or "\uffff")[:8]
