@@ -129,3 +129,39 @@ def test_strict_read_fails_on_a_bad_line(spark, tmp_path):
     bad.write_text("en A 1 10\nen B x 20\n", encoding="utf-8")
     with pytest.raises(Exception, match="malformed dump line"):
         read_dump_files(spark, [str(bad)], strict=True).collect()
+
+
+def _expected_reason(line: str):
+    """The validity rule written out in plain Python, for comparison."""
+    if line == "":
+        return "blank"
+    fields = line.split(" ")
+    if len(fields) != 4:
+        return "field_count"
+    if fields[0] == "" or fields[1] == "":
+        return "empty_field"
+    for text in fields[2:]:
+        body = text[1:] if text.startswith("-") else text
+        if not body or not all("0" <= c <= "9" for c in body) or not -(2**63) <= int(text) < 2**63:
+            return "bad_number"
+    return None
+
+
+def test_reasons_match_plain_rule(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("ab:\"\\,. -+\t0123456789") + ["9223372036854775808", " ", "é"])
+    token = st.lists(alphabet, max_size=5).map("".join)
+    shaped = st.lists(token, min_size=4, max_size=4).map(" ".join)
+    line = st.one_of(st.lists(alphabet, max_size=14).map("".join), shaped)
+    lines_strategy = st.lists(line, min_size=1, max_size=40)
+
+    @settings(max_examples=20, deadline=None)
+    @given(lines=lines_strategy)
+    def check(lines):
+        df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "id long, line string")
+        got = {r.id: r.reason for r in parse_lines(df, "line", keep=("id",)).collect()}
+        assert got == {i: _expected_reason(line) for i, line in enumerate(lines)}
+
+    check()
