@@ -63,5 +63,5 @@ def test_matches_reference_sql(spark, data_dir, folder_name, name):
 
 def test_direct_lines_report_matches(spark, sf001):
     got = [tuple(r) for r in dump_jobs.top10_direct_lines(spark, sf001).collect()]
-    ok, message = compare(got, duckdb_rows(sf001, reference_sql("top10_direct")))
+    ok, message = compare(got, duckdb_rows(sf001, reference_sql("top10_direct_lines")))
     assert ok, message
