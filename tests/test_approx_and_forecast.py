@@ -74,30 +74,43 @@ def test_approx_quantiles_rank_error(spark, sf001):
             assert t[a - 1] <= value <= t[b - 1]
 
 
-def test_forecast_exact_on_linear_history(spark):
+def test_forecast_on_made_up_history(spark):
     rows = []
     for d in range(1, 8):
         for h in range(24):
             rows.append(("en", "Rising", 10 * d + h % 2, 1, "2024", "03", f"{d:02d}", f"{h:02d}0000"))
-            rows.append(("en", "Flat", 24, 1, "2024", "03", f"{d:02d}", f"{h:02d}0000"))
+            if (d, h) != (7, 5):  # one stored hour lacks this page: it had no views then
+                rows.append(("en", "Flat", 24, 1, "2024", "03", f"{d:02d}", f"{h:02d}0000"))
     store = spark.createDataFrame(rows, "lang string, name string, views long, bytes long, year string, "
                                         "month string, day string, hour string")
     got = {r.name: r for r in forecast_page_views(store).collect()}
     daily = [sum(10 * d + h % 2 for h in range(24)) for d in range(1, 8)]
-    step = daily[1] - daily[0]
-    assert math.isclose(got["Rising"].forecast_views, daily[-1] + step)
-    assert math.isclose(got["Flat"].forecast_views, 24 * 24)
+    assert math.isclose(got["Rising"].trend_views, daily[-1] + (daily[1] - daily[0]))
+    assert math.isclose(got["Rising"].forecast_views, sum(daily) / 7)
+    assert math.isclose(got["Flat"].forecast_views, 24 * (24 * 7 * 24 - 24) / (7 * 24))
     assert got["Rising"].forecast_day == "2024-03-08"
+    assert got["Rising"].history_hours == 7 * 24
 
 
-def test_forecast_beats_zero_on_held_out_day(spark, sf001):
+def test_forecast_handles_missing_store_hours(spark):
+    rows = [("en", "Flat", 24, 1, "2024", "03", f"{d:02d}", f"{h:02d}0000")
+            for d in range(1, 4) for h in range(24) if (d, h) != (2, 7)]
+    store = spark.createDataFrame(rows, "lang string, name string, views long, bytes long, year string, "
+                                        "month string, day string, hour string")
+    row = forecast_page_views(store, history_days=3).first()
+    assert row.history_hours == 71
+    assert math.isclose(row.forecast_views, 24 * 24)
+
+
+def test_forecast_beats_naive_on_held_out_day(spark, sf001):
     store = page_counts(spark, sf001)
-    predicted = {(r.lang, r.name): r.forecast_views for r in forecast_page_views(store, as_of="20240310").collect()}
+    predicted = {(r.lang, r.name): r for r in forecast_page_views(store, as_of="20240310").collect()}
     actual = {
         (r.lang, r.name): r.views
         for r in store.where("year||month||day = '20240310'").groupBy("lang", "name").agg(F.sum("views").alias("views")).collect()
     }
-    pairs = [(predicted[k], actual.get(k, 0)) for k in predicted]
-    model_error = sum(abs(p - a) for p, a in pairs)
-    zero_error = sum(abs(a) for _, a in pairs)
-    assert pairs and model_error < zero_error
+    assert predicted
+    model_error = sum(abs(r.forecast_views - actual.get(k, 0)) for k, r in predicted.items())
+    naive_error = sum(abs(r.last_day_views - actual.get(k, 0)) for k, r in predicted.items())
+    zero_error = sum(abs(actual.get(k, 0)) for k in predicted)
+    assert model_error < naive_error < zero_error

@@ -1,10 +1,10 @@
 """Next-day view forecasts for each language's leading pages.
 
-The leaders are the all-time top ``k`` pages of each language.  Their hourly
-history is rolled up to daily totals, and a least-squares line over the last
-``history_days`` days (Spark's ``regr_slope``/``regr_intercept`` aggregates)
-is extended one day ahead.  A page with a single day of history forecasts
-that day's views again.  Forecasts are never negative.
+The leaders are the all-time top ``k`` pages of each language.  Their views
+over the last ``history_days`` days are turned into a rate per stored hour
+and scaled to a day; a least-squares line over the daily totals (Spark's
+``regr_slope``/``regr_intercept`` aggregates) is reported beside it.
+Forecasts are never negative.
 
 ``as_of`` (``YYYYMMDD``) hides that day and everything after it, which lets a
 caller forecast a day it already knows and measure the error.
@@ -23,33 +23,50 @@ from viewstore.schema import DAY_COLUMNS
 
 def forecast_page_views(store: DataFrame, k: int = 10, history_days: int = 7, as_of: str | None = None) -> DataFrame:
     """One row per leading page: ``lang, name, forecast_day, history_days,
-    last_day_views, mean_daily_views, slope, forecast_views``."""
+    history_hours, last_day_views, mean_daily_views, slope, trend_views,
+    forecast_views``.
+
+    ``forecast_views`` is the page's views per stored hour over the last
+    ``history_days`` days, times 24: hours missing from the store do not
+    drag the forecast down, and a surge moves it only by its share of the
+    window.  ``trend_views`` extends a least-squares line over the daily
+    totals one day ahead, for comparison; on held-out days it has the larger
+    error because it follows surges.
+    """
     day_key = label_key(*DAY_COLUMNS)
     if as_of is not None:
         store = store.where(day_key < as_of)
     leaders = top_pages(page_totals(store), k).select("lang", "name")
-    rows = join_small(store, leaders, ["lang", "name"], "left_semi")
+    last_day = store.select(F.max(F.to_date(day_key, "yyyyMMdd"))).scalar()
+    first_day = F.date_sub(last_day, history_days - 1)
+    window = store.where(F.to_date(day_key, "yyyyMMdd") >= first_day)
+    # Stored hours in the window: clock hours, so a relabelled 040001 hour
+    # counts once.
+    clock = F.concat(day_key, F.substring("hour", 1, 2))
+    hours = window.select(F.count_distinct(clock)).scalar()
+    rows = join_small(window, leaders, ["lang", "name"], "left_semi")
     daily = rows.groupBy("lang", "name", day_key.alias("day_key")).agg(F.sum("views").alias("views"))
-    daily = daily.withColumn("day_date", F.to_date("day_key", "yyyyMMdd"))
-    last_day = daily.select(F.max("day_date")).scalar()
-    daily = daily.withColumn("t", F.datediff("day_date", last_day).cast("double"))
-    recent = daily.where(F.col("t") > -history_days)
-    fit = recent.groupBy("lang", "name").agg(
+    daily = daily.withColumn("t", F.datediff(F.to_date("day_key", "yyyyMMdd"), last_day).cast("double"))
+    fit = daily.groupBy("lang", "name").agg(
         F.count(F.lit(1)).alias("history_days"),
+        F.sum("views").alias("window_views"),
         F.max_by("views", "t").alias("last_day_views"),
         F.avg("views").alias("mean_daily_views"),
         F.regr_slope("views", "t").alias("slope"),
         F.regr_intercept("views", "t").alias("intercept"),
     )
     line = F.col("intercept") + F.col("slope")  # t = +1 is the next day
-    forecast = F.when(F.col("slope").isNull(), F.col("last_day_views").cast("double")).otherwise(line)
+    trend = F.when(F.col("slope").isNull(), F.col("last_day_views").cast("double")).otherwise(line)
+    rate = F.col("window_views").cast("double") / hours
     return fit.select(
         "lang",
         "name",
         F.date_format(F.date_add(last_day, 1), "yyyy-MM-dd").alias("forecast_day"),
         F.col("history_days").cast("int").alias("history_days"),
+        hours.cast("int").alias("history_hours"),
         F.col("last_day_views").cast("bigint").alias("last_day_views"),
         "mean_daily_views",
         F.coalesce(F.col("slope"), F.lit(0.0)).alias("slope"),
-        F.greatest(forecast, F.lit(0.0)).alias("forecast_views"),
+        F.greatest(trend, F.lit(0.0)).alias("trend_views"),
+        F.greatest(rate * 24, F.lit(0.0)).alias("forecast_views"),
     )
