@@ -16,9 +16,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewstore.operators.filters import PageFilter, drop_namespaced
 from viewstore.operators.ranking import top_pages
+from viewstore.sources.store import hadoop_path
 from viewstore.streaming.source import read_dump_stream
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = hadoop_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def _snapshot_writer(out: str, k: int):
     def write(totals: DataFrame, batch_id: int) -> None:
         top = top_pages(totals, k).select("lang", "name", "views", F.lit(batch_id).cast("bigint").alias("batch_id"))
@@ -56,7 +62,9 @@ def start_running_top(
 
 
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    """The newest top list written by ``start_running_top``."""
+    """The newest top list written by ``start_running_top`` (empty before the first)."""
+    if not _exists(spark, out):
+        return spark.createDataFrame([], "lang string, name string, views bigint")
     snapshots = spark.read.parquet(out)
     newest = snapshots.select(F.max("batch_id")).scalar()
     return snapshots.where(F.col("batch_id") == newest).select("lang", "name", "views")
