@@ -91,6 +91,9 @@ def _close_hours(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         parts.append(batch[["lang", "views", "lines"]])
         timeout_ms = int(batch["closes_ms"].max()) - _SLACK_MS
     sums = pd.concat(parts, ignore_index=True).groupby("lang", as_index=False, sort=True).sum()
+    # Files normally arrive in landing order, so the closing time is ahead of
+    # stream time; if not, close the hour at the next trigger instead.
+    timeout_ms = max(timeout_ms, state.getCurrentWatermarkMs())
     state.update((sums["lang"].tolist(), sums["views"].astype("int64").tolist(),
                   sums["lines"].astype("int64").tolist(), timeout_ms))
     state.setTimeoutTimestamp(timeout_ms)
