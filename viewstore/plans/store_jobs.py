@@ -128,7 +128,7 @@ def daily_page_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Daily roll-up per page, written as a table partitioned by day."""
     rollup = rollups.daily_page_totals(page_counts(spark, folder))
     out = fresh_path(spark, "daily-page-totals")
-    write_table(rollup, out, partition_by=DAY_COLUMNS)
+    write_table(rollup, out, partition_by=DAY_COLUMNS, files_per_partition=4)
     schema = T.StructType(
         [T.StructField(c, T.StringType()) for c in ("lang", "name")]
         + [T.StructField(c, T.LongType()) for c in ("views", "bytes", "rows")]
