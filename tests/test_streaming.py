@@ -103,3 +103,16 @@ def test_hourly_totals_close_and_drop_late(spark, tmp_path):
         ("2024", "03", "02", "000000", "en", 50, 1),
         ("2024", "03", "03", "000000", "fr", 2, 1),
     ]
+
+
+def test_running_top_falls_back_when_a_leader_drops(spark, tmp_path):
+    landing, out, ckpt = tmp_path / "landing", str(tmp_path / "top"), str(tmp_path / "ckpt")
+    base = dt.datetime(2024, 3, 1, 1, tzinfo=UTC)
+    _land(landing, 1, "pagecounts-20240301-000000.gz", "en X 10 1\nen Y 8 1\nen Z 7 1\nde Q 1 1\n", base)
+    _run(start_running_top(spark, f"{landing}/*/*", out, ckpt, k=2, max_files_per_trigger=1))
+    assert sorted(tuple(r) for r in latest_snapshot(spark, out).collect()) == [("de", "Q", 1), ("en", "X", 10), ("en", "Y", 8)]
+    # Negative counts (valid lines) push X below Z, which is neither listed nor changed.
+    _land(landing, 2, "pagecounts-20240301-010000.gz", "en X -1 1\nen X -1 1\nen X -1 1\nen X -1 1\n",
+          base + dt.timedelta(hours=1))
+    _run(start_running_top(spark, f"{landing}/*/*", out, ckpt, k=2, max_files_per_trigger=1))
+    assert sorted(tuple(r) for r in latest_snapshot(spark, out).collect()) == [("de", "Q", 1), ("en", "Y", 8), ("en", "Z", 7)]
