@@ -44,3 +44,32 @@ def test_input_partitioning_changes_nothing(spark):
         df = spark.createDataFrame(rows, SCHEMA).repartition(parts)
         results.append(sorted(tuple(r) for r in rank_all_pages(page_totals(df)).collect()))
     assert results[0] == results[1] == results[2]
+
+
+def test_join_small_above_the_broadcast_bound(spark):
+    from viewstore.operators.joins import join_small
+
+    big = spark.createDataFrame([(i % 7, i) for i in range(100)], "k long, v long")
+    small = spark.createDataFrame([(k, f"s{k}") for k in range(5)], "k long, s string")
+    for limit in (1, 1000):
+        joined = join_small(big, small, "k", row_limit=limit)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert ("BroadcastHashJoin" if limit == 1000 else "SortMergeJoin") in plan
+        assert sorted(tuple(r) for r in joined.collect()) == sorted(
+            (i % 7, i, f"s{i % 7}") for i in range(100) if i % 7 < 5
+        )
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=rows_strategy, k=st.integers(min_value=1, max_value=4))
+def test_top_k_with_ties_against_plain_ranking(spark, rows, k):
+    totals = page_totals(spark.createDataFrame(rows, SCHEMA))
+    got = sorted((r.lang, r.name) for r in top_pages(totals, k, ties=True).collect())
+    sums = {}
+    for lang, name, views in rows:
+        sums[(lang, name)] = sums.get((lang, name), 0) + views
+    expected = []
+    for lang in {lang for lang, _ in sums}:
+        levels = sorted({v for (l, _), v in sums.items() if l == lang}, reverse=True)[:k]
+        expected += [(l, n) for (l, n), v in sums.items() if l == lang and v in levels]
+    assert got == sorted(expected)
