@@ -65,14 +65,31 @@ def bytes_by_language(store: DataFrame) -> DataFrame:
 
 
 def hour_summary(store: DataFrame) -> DataFrame:
-    """One health row per stored hour label set."""
-    return store.groupBy(*HOUR_COLUMNS).agg(
+    """One health row per stored hour label set.
+
+    Two different distinct counts in one aggregate would make Spark expand
+    every input row once per distinct column before the shuffle; nesting
+    three aggregates (page, then language, then hour) counts the same things
+    while each step shrinks the data.
+    """
+    per_page = store.groupBy(*HOUR_COLUMNS, "lang", "name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("views").alias("views"),
-        F.count_distinct("lang").alias("langs"),
-        F.count_distinct("lang", "name").alias("pages"),
         F.count_if(F.col("bytes").isNull()).alias("null_bytes"),
     )
+    per_lang = per_page.groupBy(*HOUR_COLUMNS, "lang").agg(
+        F.sum("rows").alias("rows"),
+        F.sum("views").alias("views"),
+        F.count(F.lit(1)).alias("pages"),
+        F.sum("null_bytes").alias("null_bytes"),
+    )
+    return per_lang.groupBy(*HOUR_COLUMNS).agg(
+        F.sum("rows").alias("rows"),
+        F.sum("views").alias("views"),
+        F.count(F.lit(1)).alias("langs"),
+        F.sum("pages").alias("pages"),
+        F.sum("null_bytes").alias("null_bytes"),
+    )
 
 
 def language_daily_share(store: DataFrame) -> DataFrame:
