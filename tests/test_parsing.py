@@ -165,3 +165,10 @@ def test_reasons_match_plain_rule(spark):
         assert got == {i: _expected_reason(line) for i, line in enumerate(lines)}
 
     check()
+
+
+def test_misnamed_file_in_a_folder_fails(spark, tmp_path):
+    (tmp_path / "pagecounts-20240101-000000").write_text("en A 1 10\n", encoding="utf-8")
+    (tmp_path / "notes.txt").write_text("en B 1 10\n", encoding="utf-8")
+    with pytest.raises(ValueError):
+        read_dump_files(spark, [str(tmp_path)])

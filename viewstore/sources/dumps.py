@@ -74,7 +74,14 @@ def read_dump_files(
     paths = [paths] if isinstance(paths, str) else list(paths)
     raw = spark.read.text(paths)
     if with_hour:
-        check_dump_file_names(raw.inputFiles())
+        # Explicit file paths are checked as given; folders and globs are
+        # checked on the listing the scan made.  Rows of any file that slips
+        # through still fail on the per-row guard below.
+        named = all(
+            _NAME_RE.fullmatch(posixpath.basename(p.rstrip("/"))) and not any(c in p for c in "*?[{")
+            for p in paths
+        )
+        check_dump_file_names(paths if named else raw.inputFiles())
     lines = raw.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_path"),
