@@ -208,3 +208,12 @@ def test_period_on_unpartitioned_table(spark, sf001):
     assert {r.day for r in rows.select("day").distinct().collect()} == {"05"}
     span = read_store(spark, f"{sf001}/page_counts.parquet", first_hour="20240305000000", last_hour="20240305015959")
     assert {r.hour[:2] for r in span.select("hour").distinct().collect()} <= {"00", "01"}
+
+
+def test_strict_ingest_stops_on_a_bad_line(spark, tmp_path):
+    path = _write_gz(tmp_path / "pagecounts-20240101-000000.gz", "en A 1 1\nen B 1.5 1\n")
+    root = str(tmp_path / "store")
+    with pytest.raises(Exception, match="malformed dump line"):
+        ingest(spark, [path], root, strict=True)
+    ingest(spark, [path], root)
+    assert [(r.name, r.views) for r in read_store(spark, root).collect()] == [("A", 1)]
