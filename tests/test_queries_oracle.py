@@ -65,3 +65,15 @@ def test_direct_lines_report_matches(spark, sf001):
     got = [tuple(r) for r in dump_jobs.top10_direct_lines(spark, sf001).collect()]
     ok, message = compare(got, duckdb_rows(sf001, reference_sql("top10_direct_lines")))
     assert ok, message
+
+
+@pytest.mark.parametrize("name", ["late_file_report", "missing_hours", "missing_dump_files", "trending_pages"])
+def test_time_queries_ignore_session_zone(spark, sf001, name):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [tuple(r) for r in QUERIES[name](spark, sf001).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    ok, message = compare(got, duckdb_rows(sf001, reference_sql(name)))
+    assert ok, message
