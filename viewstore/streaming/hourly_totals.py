@@ -28,6 +28,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from viewstore.functions.hours import hour_start_utc
 from viewstore.schema import HOUR_COLUMNS
 from viewstore.streaming.source import read_dump_stream
+from viewstore.streaming.starting import start_query
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -108,6 +109,7 @@ def start_language_hourly_stream(
     close_after_hours: int = 24,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start emitting closed hourly per-language totals of files landing under ``landing``.
 
@@ -130,7 +132,7 @@ def start_language_hourly_stream(
     writer = closed.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start(out)
+    return start_query(spark, writer, out, state_partitions=state_partitions)
 
 
 def open_hours(spark: SparkSession, checkpoint: str) -> DataFrame:

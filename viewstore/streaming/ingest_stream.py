@@ -17,6 +17,7 @@ from viewstore.operators.filters import PageFilter, drop_namespaced
 from viewstore.schema import HOUR_COLUMNS, STORE_COLUMNS
 from viewstore.sources.store import LIVE_AREA
 from viewstore.streaming.source import read_dump_stream
+from viewstore.streaming.starting import start_query
 
 
 def start_ingest_stream(
@@ -27,6 +28,7 @@ def start_ingest_stream(
     page_filter: PageFilter = drop_namespaced,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
     query_name: str | None = None,
     files_per_hour: int = 4,
 ) -> StreamingQuery:
@@ -49,4 +51,4 @@ def start_ingest_stream(
         writer = writer.queryName(query_name)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start(f"{root.rstrip('/')}/{LIVE_AREA}")
+    return start_query(spark, writer, f"{root.rstrip('/')}/{LIVE_AREA}", state_partitions=state_partitions)

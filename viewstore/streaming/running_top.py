@@ -28,6 +28,7 @@ from viewstore.operators.filters import PageFilter, drop_namespaced
 from viewstore.operators.ranking import top_pages
 from viewstore.sources.store import hadoop_path
 from viewstore.streaming.source import read_dump_stream
+from viewstore.streaming.starting import start_query
 
 _SNAPSHOT = "lang string, name string, views bigint, rank int"
 _KEY = ["lang", "name"]
@@ -102,6 +103,7 @@ def start_running_top(
     page_filter: PageFilter = drop_namespaced,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start keeping the top ``k`` pages per language of files landing under ``landing``."""
     rows = read_dump_stream(spark, landing, max_files_per_trigger, with_hour=False).transform(page_filter)
@@ -113,7 +115,7 @@ def start_running_top(
     )
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    return start_query(spark, writer, state_partitions=state_partitions)
 
 
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
