@@ -6,6 +6,36 @@ period, and rank the most viewed pages of each language.  Every operator is a
 ``DataFrame -> DataFrame`` function over native Spark expressions.
 """
 
+from viewstore.operators.filters import drop_matching, drop_namespaced, drop_prefixes, keep_languages
+from viewstore.operators.ranking import page_totals, rank_all_pages, rank_dense, sort_pages, top_pages
+from viewstore.plans.ingest import ingest, ingest_deliveries
+from viewstore.plans.reports import report, report_direct
 from viewstore.schema import HOUR_COLUMNS, NAMESPACE_PREFIXES, RAW_SCHEMA, STORE_COLUMNS, STORE_SCHEMA
+from viewstore.sinks.store_writer import compact_store, write_store
+from viewstore.sources.dumps import read_dump_files
+from viewstore.sources.store import read_store
 
-__all__ = ["HOUR_COLUMNS", "NAMESPACE_PREFIXES", "RAW_SCHEMA", "STORE_COLUMNS", "STORE_SCHEMA"]
+__all__ = [
+    "HOUR_COLUMNS",
+    "NAMESPACE_PREFIXES",
+    "RAW_SCHEMA",
+    "STORE_COLUMNS",
+    "STORE_SCHEMA",
+    "compact_store",
+    "drop_matching",
+    "drop_namespaced",
+    "drop_prefixes",
+    "ingest",
+    "ingest_deliveries",
+    "keep_languages",
+    "page_totals",
+    "rank_all_pages",
+    "rank_dense",
+    "read_dump_files",
+    "read_store",
+    "report",
+    "report_direct",
+    "sort_pages",
+    "top_pages",
+    "write_store",
+]
