@@ -96,3 +96,12 @@ def test_order_by_language_total(spark):
         ("b", "z", 9, 3),
         ("c", "w", 9, 4),
     ]
+
+
+def test_full_ranking_plan_has_no_per_language_window(spark, sf001):
+    from viewstore.plans.tables import page_counts
+
+    ranked = rank_all_pages(page_totals(page_counts(spark, sf001)))
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "windowspecdefinition(lang" not in plan
+    assert "Python" not in plan
