@@ -29,6 +29,8 @@ LEAST_DOCUMENTS, LEAST_Z = 3, 3.0
 PRIOR_EACH, PRIOR_WORDS = 0.5, 1_000.0
 # What each word without evidence takes from a passage's score.
 DRIFT = 0.1
+# Words within which a repeated word counts once, so that stuttering text isn't toxic.
+ECHO = 100
 
 
 class Lexicon(NamedTuple):
@@ -118,11 +120,12 @@ def _score(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.R
             words, bounds = _words(part["text"])
             at = np.searchsorted(lexicon.words, words)
             hit = np.flatnonzero(np.append(lexicon.words, -1)[at] == words)
-            odds, ranges = lexicon.odds[at[hit]], np.searchsorted(hit, bounds)
+            ranges = np.searchsorted(hit, bounds)
             scores, passages = np.zeros(part.num_rows), [[] for _ in range(part.num_rows)]
             for row in np.flatnonzero(np.diff(ranges)):
-                own = slice(ranges[row], ranges[row + 1])
-                found = toxic_passages((hit[own] - bounds[row]).tolist(), odds[own].tolist())
+                own = hit[ranges[row] : ranges[row + 1]]
+                own = own[_fresh(own.tolist(), words[own].tolist())]
+                found = toxic_passages((own - bounds[row]).tolist(), lexicon.odds[at[own]].tolist())
                 scores[row] = _chance(found, int(bounds[row + 1] - bounds[row]))
                 passages[row] = [dict(zip(("start_word", "end_word", "score"), x, strict=True)) for x in found]
             yield pa.RecordBatch.from_arrays(
@@ -130,6 +133,16 @@ def _score(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.R
             )
 
 
+def _fresh(places: list[int], words: list[int]) -> list[bool]:
+    """Whether each word did not just appear."""
+    last: dict[int, int] = {}
+    fresh = []
+    for place, word in zip(places, words, strict=True):
+        fresh.append(place - last.get(word, place - ECHO - 1) > ECHO)
+        last[word] = place
+    return fresh
+
+
 def toxic_passages(places: list[int], odds: list[float], drift: float = DRIFT) -> list[tuple[int, int, float]]:
     """All maximal scoring segments, given where the words with positive scores stand.
 
