@@ -29,7 +29,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # Other things that look like identifiers, and the two words before them.
-_TOKEN = re.compile(r"[^\s\"'|,;<>()]*[0-9][^\s\"'|,;<>()]*")
+_PART = r"[^\s\"'|,;<>()]"
+_TOKEN = re.compile(rf"(?<!{_PART})(?:(?![0-9]){_PART})*+[0-9]{_PART}*+")
 _BEFORE = re.compile(r"(\S+)\s+(\S+)\s*[\"'(]?\Z")
 _CONTEXT = 80
 
