@@ -49,6 +49,9 @@ QUERIES = {
     "missing_dump_files": dump_jobs.missing_dump_files,
     "redelivery_diff": dump_jobs.redelivery_diff,
     "overlap_reconciliation": dump_jobs.overlap_reconciliation,
+    "cache_working_set": store_jobs.cache_working_set,
+    "title_suggestions": store_jobs.title_suggestions,
+    "page_view_sessions": store_jobs.page_view_sessions,
 }
 
 
@@ -61,12 +64,6 @@ def test_matches_reference_sql(spark, data_dir, folder_name, name):
     assert ok, message
 
 
-def test_direct_lines_report_matches(spark, sf001):
-    got = [tuple(r) for r in dump_jobs.top10_direct_lines(spark, sf001).collect()]
-    ok, message = compare(got, duckdb_rows(sf001, reference_sql("top10_direct_lines")))
-    assert ok, message
-
-
 @pytest.mark.parametrize("name", ["late_file_report", "missing_hours", "missing_dump_files", "trending_pages"])
 def test_time_queries_ignore_session_zone(spark, sf001, name):
     previous = spark.conf.get("spark.sql.session.timeZone")

@@ -42,13 +42,15 @@ _SUMMARY_SCHEMA = T.StructType(
 
 def _shrink(summary: pd.DataFrame, capacity: int) -> pd.DataFrame:
     """Misra-Gries reduction: per language subtract the (capacity+1)-th largest
-    counter from all counters and keep the positive ones (at most capacity)."""
+    counter from all counters and keep the positive ones (at most capacity).
+    Languages within capacity keep every counter as it is."""
     summary = summary.sort_values(["lang", "count"], ascending=[True, False], kind="stable")
     place = summary.groupby("lang", sort=False).cumcount()
     cut = summary["count"].where(place == capacity)
-    threshold = cut.groupby(summary["lang"]).transform("max").fillna(0).astype("int64")
-    summary = summary.assign(count=summary["count"] - threshold)
-    return summary[(summary["count"] > 0) & (place < capacity)]
+    threshold = cut.groupby(summary["lang"]).transform("max")
+    over = threshold.notna()
+    summary = summary.assign(count=summary["count"] - threshold.fillna(0).clip(lower=0).astype("int64"))
+    return summary[~over | ((summary["count"] > 0) & (place < capacity))]
 
 
 def _summarize(capacity: int):
@@ -102,7 +104,8 @@ def approx_distinct_pages(store: DataFrame, lg_nominal_entries: int = 14) -> Dat
     Sketches merge map-side, so a hot language costs one bounded sketch per
     task rather than a shuffle of its names.
     """
-    sketch = F.theta_sketch_agg("name", lg_nominal_entries)
+    # The prefix makes an empty name count, which sketches ignore.
+    sketch = F.theta_sketch_agg(F.concat(F.lit("n"), "name"), lg_nominal_entries)
     return store.groupBy(*DAY_COLUMNS, "lang").agg(
         F.theta_sketch_estimate(sketch).cast("double").alias("est_pages")
     )

@@ -57,16 +57,17 @@ def forecast_page_views(store: DataFrame, k: int = 10, history_days: int = 7, as
     )
     line = F.col("intercept") + F.col("slope")  # t = +1 is the next day
     trend = F.when(F.col("slope").isNull(), F.col("last_day_views").cast("double")).otherwise(line)
-    rate = F.col("window_views").cast("double") / hours
-    return fit.select(
+    rate = F.coalesce("window_views", F.lit(0)).cast("double") / hours
+    # Leaders without views in the window are forecast to have none.
+    return leaders.join(fit, ["lang", "name"], "left").select(
         "lang",
         "name",
         F.date_format(F.date_add(last_day, 1), "yyyy-MM-dd").alias("forecast_day"),
-        F.col("history_days").cast("int").alias("history_days"),
+        F.coalesce("history_days", F.lit(0)).cast("int").alias("history_days"),
         hours.cast("int").alias("history_hours"),
-        F.col("last_day_views").cast("bigint").alias("last_day_views"),
-        "mean_daily_views",
+        F.coalesce("last_day_views", F.lit(0)).cast("bigint").alias("last_day_views"),
+        F.coalesce("mean_daily_views", F.lit(0.0)).alias("mean_daily_views"),
         F.coalesce(F.col("slope"), F.lit(0.0)).alias("slope"),
-        F.greatest(trend, F.lit(0.0)).alias("trend_views"),
+        F.greatest(F.coalesce(trend, F.lit(0.0)), F.lit(0.0)).alias("trend_views"),
         F.greatest(rate * 24, F.lit(0.0)).alias("forecast_views"),
     )

@@ -145,13 +145,10 @@ def _hour_grid(present: DataFrame, key_columns: list[str]) -> DataFrame:
 
 
 def _split_clock(df: DataFrame, keep: list[str]) -> DataFrame:
-    return df.select(
-        *keep,
-        F.date_format("clock", "yyyy").alias("year"),
-        F.date_format("clock", "MM").alias("month"),
-        F.date_format("clock", "dd").alias("day"),
-        F.date_format("clock", "HH").alias("hh"),
-    )
+    # Cut from the text: formatting would pass through the session's time zone.
+    text = F.col("clock").cast("string")
+    parts = {"year": (1, 4), "month": (6, 2), "day": (9, 2), "hh": (12, 2)}
+    return df.select(*keep, *(F.substring(text, *place).alias(name) for name, place in parts.items()))
 
 
 def missing_hours(store: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewstore.operators.joins import join_small
+from viewstore.operators.joins import join_small, materialize
 from viewstore.operators.numbering import number_rows
 from viewstore.schema import MAIN_PAGE
 
@@ -43,13 +43,17 @@ def top_pages(
     are among the ``k`` highest distinct values is returned.  ``rank`` names a
     column that keeps the position; otherwise it is dropped.
     """
+    column = rank or "_rank"
     if ties:
+        # Rank the distinct totals, not the pages: any number may share one.
         window = Window.partitionBy(*partition_by).orderBy(F.col("views").desc())
-        position = F.dense_rank().over(window)
-    else:
-        window = Window.partitionBy(*partition_by).orderBy(F.col("views").desc(), F.col("name").asc())
-        position = F.row_number().over(window)
-    column = rank or "_rank"
+        totals = materialize(totals)
+        levels = totals.select(*partition_by, "views").distinct().withColumn(column, F.row_number().over(window))
+        ranked = join_small(totals, levels.where(F.col(column) <= k), [*partition_by, "views"])
+        ranked = ranked.select(*totals.columns, column)
+        return ranked if rank else ranked.drop(column)
+    window = Window.partitionBy(*partition_by).orderBy(F.col("views").desc(), F.col("name").asc())
+    position = F.row_number().over(window)
     ranked = totals.withColumn(column, position).where(F.col(column) <= k)
     return ranked if rank else ranked.drop(column)
 
@@ -70,6 +74,7 @@ def rank_dense(totals: DataFrame) -> DataFrame:
     otherwise a shuffle join in which adaptive execution splits a key that
     many pages share.
     """
+    totals = materialize(totals)
     values = totals.select("lang", "views").distinct()
     levels = number_rows(values, [F.col("views").desc()], partition_by=["lang"], position="rank")
     return join_small(totals, levels, ["lang", "views"]).select(

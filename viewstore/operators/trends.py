@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewstore.functions.hours import label_key
-from viewstore.operators.joins import join_small
+from viewstore.operators.joins import join_small, materialize
 from viewstore.operators.ranking import page_totals, top_pages
 from viewstore.schema import DAY_COLUMNS, HOUR_COLUMNS
 
@@ -48,16 +48,16 @@ def hourly_spikes(store: DataFrame, factor: float = 10.0, min_views: int = 1000)
     """Page-hours with views of at least ``min_views`` and ``factor`` times the page's
     average hourly views, the average taken over every hour label set in the store.
 
-    The page average comes from a window over the page's hourly rows (at most
-    one row per stored hour), so no second shuffle join is needed.
+    Only page-hours with enough views are joined with their page's total.
     """
     hours = store.select(*HOUR_COLUMNS).distinct().select(F.count(F.lit(1))).scalar()
     hourly = store.groupBy("lang", "name", *HOUR_COLUMNS).agg(F.sum("views").alias("views"))
-    avg = F.sum("views").over(Window.partitionBy("lang", "name")).cast("double") / hours
-    with_avg = hourly.withColumn("avg_views", avg)
+    high = materialize(hourly.where(F.col("views") >= min_views))
+    pages = join_small(store.select("lang", "name", "views"), high.select("lang", "name").distinct(), ["lang", "name"], "left_semi")
+    averages = pages.groupBy("lang", "name").agg((F.sum("views").cast("double") / hours).alias("avg_views"))
+    with_avg = high.join(averages, ["lang", "name"])
     spikes = with_avg.where(
         (F.col("avg_views") > 0)
-        & (F.col("views") >= min_views)
         & (F.col("views") >= F.lit(factor) * F.col("avg_views"))
     )
     return spikes.withColumn("ratio", F.col("views") / F.col("avg_views"))
@@ -116,3 +116,35 @@ def top_streaks(store: DataFrame, k: int = 10) -> DataFrame:
     return streaks.select(
         "lang", "name", label("_first").alias("first_hour"), label("_last").alias("last_hour"), "hours", "views"
     )
+
+
+def page_view_sessions(store: DataFrame) -> DataFrame:
+    """Runs of two or more consecutive clock hours above the page's median of the day.
+
+    The median is over all stored clock hours of the day, those without the
+    page counting as 0.  A page has at most 24 of them, gathered in an array.
+    """
+    day = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
+    hour = (F.datediff(day, F.lit("1970-01-01").cast("date")) * 24 + F.substring("hour", 1, 2).cast("int")).cast("bigint")
+    clock = store.select("lang", "name", "views", hour.alias("h"))
+    stored = clock.select("h").distinct().groupBy(F.floor(F.col("h") / 24).alias("d")).agg(F.count(F.lit(1)).cast("int").alias("stored"))
+    hourly = clock.groupBy("lang", "name", "h").agg(F.sum("views").alias("views"))
+    days = hourly.groupBy("lang", "name", F.floor(F.col("h") / 24).alias("d")).agg(
+        F.collect_list(F.struct("h", "views")).alias("hours")
+    )
+    zeros = F.array_repeat(F.lit(0).cast("bigint"), F.col("stored") - F.size("hours"))
+    ordered = F.array_sort(F.concat(F.transform("hours", lambda x: x["views"]), zeros))
+    middle = lambda add: F.element_at("ordered", F.floor((F.col("stored") + add) / 2).cast("int"))
+    high = (
+        join_small(days, stored, "d").withColumn("ordered", ordered).withColumn("middle", middle(1) + middle(2))
+        .select("lang", "name", "middle", F.explode("hours").alias("x")).where(F.col("x.views") * 2 > F.col("middle"))
+        .select("lang", "name", "x.h", "x.views")
+    )
+    run = F.col("h") - F.row_number().over(Window.partitionBy("lang", "name").orderBy("h"))
+    begins = lambda of: F.timestamp_seconds(of("h") * 3600)
+    return (
+        high.withColumn("run", run).groupBy("lang", "name", "run").agg(
+            begins(F.min).alias("start_hour"), begins(F.max).alias("end_hour"), F.count(F.lit(1)).alias("hours"),
+            F.sum("views").alias("views"), F.max("views").alias("peak_views"),
+        ).where(F.col("hours") >= 2).drop("run")
+    )

@@ -97,28 +97,18 @@ def overlap_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("store_rows"), F.sum("views").alias("store_views")
     )
     latest = delivery_hours(latest_per_path(hour_files(spark, folder))).select("file_id", *HOUR_COLUMNS)
-    lines = join_small(count_lines(spark, folder).select("file_id", "line"), latest, "file_id")
-    dump = (
-        valid_lines(lines, "line", keep=HOUR_COLUMNS)
+    # Lines are summed per file before they meet the listing.
+    per_file = (
+        valid_lines(count_lines(spark, folder).select("file_id", "line"), "line", keep=("file_id",))
         .where(~has_colon(F.col("name")))
-        .groupBy(*HOUR_COLUMNS)
+        .groupBy("file_id")
         .agg(F.count(F.lit(1)).alias("dump_rows"), F.sum("views").alias("dump_views"))
     )
+    dump = (
+        per_file.join(latest, "file_id")
+        .groupBy(*HOUR_COLUMNS)
+        .agg(F.sum("dump_rows").alias("dump_rows"), F.sum("dump_views").alias("dump_views"))
+    )
     return stored.join(dump, list(HOUR_COLUMNS)).select(
         *HOUR_COLUMNS, "store_rows", "store_views", "dump_rows", "dump_views"
     )
-
-
-def top10_direct_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Top ten valid dump lines per language, prefix filter, unsummed, as one CSV.
-
-    This variant ranks the lines of the ``count_lines`` table; ``report_direct``
-    does the same from dump files.
-    """
-    rows = valid_lines(count_lines(spark, folder), "line").where(
-        ~has_namespace_prefix(F.col("name"), NAMESPACE_PREFIXES)
-    )
-    report = top_pages(rows.select("lang", "name", "views"), 10)
-    out = fresh_path(spark, "top10-direct")
-    write_top_report(report, out)
-    return read_report(spark, out, REPORT_SCHEMA)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewstore.operators import approx, forecast, ranking, rollups, trends
+from viewstore.operators import approx, forecast, ranking, rollups, titles, trends
 from viewstore.operators.filters import keep_languages
 from viewstore.operators.quality import missing_hours, repeated_hour_loads
 from viewstore.plans.reports import top_report, write_top_report
@@ -128,7 +128,7 @@ def daily_page_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Daily roll-up per page, written as a table partitioned by day."""
     rollup = rollups.daily_page_totals(page_counts(spark, folder))
     out = fresh_path(spark, "daily-page-totals")
-    write_table(rollup, out, partition_by=DAY_COLUMNS, files_per_partition=4)
+    write_table(rollup, out, partition_by=DAY_COLUMNS, rebalance=True)
     schema = T.StructType(
         [T.StructField(c, T.StringType()) for c in ("lang", "name")]
         + [T.StructField(c, T.LongType()) for c in ("views", "bytes", "rows")]
@@ -234,3 +234,23 @@ def page_active_hours(spark: SparkSession, folder: str) -> DataFrame:
 def top10_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of consecutive hours in which a page stays in its language's hourly top ten."""
     return trends.top_streaks(page_counts(spark, folder), 10)
+
+
+def page_view_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours of sustained traffic per page, to find events rather than single spikes."""
+    return trends.page_view_sessions(page_counts(spark, folder))
+
+
+def cache_working_set(spark: SparkSession, folder: str) -> DataFrame:
+    """How many pages a cache must hold for half and nine tenths of a language's views."""
+    return titles.working_set(ranking.page_totals(page_counts(spark, folder)))
+
+
+def title_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Search-box index: the most viewed pages for the first letters typed."""
+    return titles.title_suggestions(ranking.page_totals(page_counts(spark, folder)))
+
+
+def decoded_page_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Views per page with percent-escaped spellings added up."""
+    return titles.decoded_page_totals(page_counts(spark, folder))

@@ -64,7 +64,7 @@ def read_dump_files(
 ) -> DataFrame:
     """Read hourly dump files into ``lang, name, views, bytes`` rows.
 
-    Lines are read verbatim (no quoting) and split on single spaces into the
+    Lines end at a line feed only, are read verbatim (no quoting) and split on single spaces into the
     fixed four-column schema; malformed lines are skipped unless
     ``keep_invalid``, and with ``strict`` the first one fails the job.  With
     ``with_hour`` the four hour labels are taken from each file's base name
@@ -72,7 +72,7 @@ def read_dump_files(
     ``_metadata`` columns of the file source supply the names.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = spark.read.text(paths)
+    raw = spark.read.text(paths, lineSep="\n")
     if with_hour:
         # Explicit file paths are checked as given; folders and globs are
         # checked on the listing the scan made.  Rows of any file that slips

@@ -11,11 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from viewstore.functions.hours import label_key
 from viewstore.schema import HOUR_COLUMNS, STORE_COLUMNS, STORE_SCHEMA
 
 LIVE_AREA = "_live"
+# Hours that a batch job replaced; older streamed rows of theirs no longer count.
+REPLACED_AREA = "_replaced"
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -29,6 +32,25 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def has_live_area(spark: SparkSession, root: str) -> bool:
+    return _exists(spark, f"{root}/{LIVE_AREA}/_spark_metadata")
+
+
+def _read_live(spark: SparkSession, root: str) -> DataFrame:
+    """Streamed rows, but for those older than a replacement of their hour."""
+    live = spark.read.schema(STORE_SCHEMA).parquet(f"{root}/{LIVE_AREA}")
+    if not _exists(spark, f"{root}/{REPLACED_AREA}"):
+        return live.select(*STORE_COLUMNS)
+    written = F.col("_metadata.file_modification_time")
+    hours = T.StructType([T.StructField(c, T.StringType()) for c in HOUR_COLUMNS])
+    replaced = (
+        spark.read.schema(hours).parquet(f"{root}/{REPLACED_AREA}").select(*HOUR_COLUMNS, written.alias("_replaced_at"))
+        .groupBy(*HOUR_COLUMNS).agg(F.max("_replaced_at").alias("_replaced_at"))
+    )
+    rows = live.select(*STORE_COLUMNS, written.alias("_written_at")).join(replaced, list(HOUR_COLUMNS), "left")
+    return rows.where("_replaced_at IS NULL OR _written_at > _replaced_at").select(*STORE_COLUMNS)
+
+
 def period_folders(spark: SparkSession, root: str, labels: list, first_hour: str | None,
                   last_hour: str | None) -> list[str] | None:
     """Partition folders that can hold rows of the period, or None for all.
@@ -101,9 +123,8 @@ def read_store(
         df = spark.read.schema(STORE_SCHEMA).option("basePath", root).parquet(*paths).select(*STORE_COLUMNS)
     else:
         df = spark.createDataFrame([], STORE_SCHEMA)
-    live = f"{root}/{LIVE_AREA}"
-    if _exists(spark, f"{live}/_spark_metadata"):
-        df = df.unionByName(spark.read.schema(STORE_SCHEMA).parquet(live).select(*STORE_COLUMNS))
+    if has_live_area(spark, root):
+        df = df.unionByName(_read_live(spark, root))
     for column, value in zip(HOUR_COLUMNS, (year, month, day, hour)):
         if value is not None:
             df = df.where(F.col(column) == value)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import partial as partial_function
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -51,11 +52,6 @@ STATE_SCHEMA = T.StructType(
         T.StructField("timeout_ms", T.LongType()),
     ]
 )
-# Tolerance of the watermark: rows are never treated as late by Spark itself
-# (lateness is decided exactly beforehand); the timeout is set this much
-# earlier so an hour still closes when stream time passes its closing time.
-_SLACK_MS = 3_600_000
-_SLACK = "1 hour"
 
 
 def _partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -72,7 +68,9 @@ def _partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
-def _close_hours(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _close_hours(
+    slack_ms: int, key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
     """Add a batch's sums to an open hour, or emit the hour when it times out."""
     columns = [f.name for f in OUTPUT_SCHEMA.fields]
     if state.hasTimedOut:
@@ -90,7 +88,7 @@ def _close_hours(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     parts = [sums]
     for batch in batches:
         parts.append(batch[["lang", "views", "lines"]])
-        timeout_ms = int(batch["closes_ms"].max()) - _SLACK_MS
+        timeout_ms = int(batch["closes_ms"].max()) - slack_ms
     sums = pd.concat(parts, ignore_index=True).groupby("lang", as_index=False, sort=True).sum()
     # Files normally arrive in landing order, so the closing time is ahead of
     # stream time; if not, close the hour at the next trigger instead.
@@ -126,8 +124,14 @@ def start_language_hourly_stream(
         .select(*KEY_COLUMNS, "views", "closes_ms", "landed_at")
     )
     partial = on_time.mapInPandas(_partial_sums, _PARTIAL_SCHEMA)
-    closed = partial.withWatermark("landed_at", _SLACK).groupBy(*HOUR_COLUMNS).applyInPandasWithState(
-        _close_hours, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    # An on-time file lands at most this long after the start of its hour, so a
+    # watermark this far behind never makes Spark drop its rows, whatever order
+    # the files are read in.  The timeout is set as much earlier, so an hour
+    # still closes when stream time passes its closing time.
+    slack_hours = close_after_hours + 1
+    close = partial_function(_close_hours, slack_hours * 3_600_000)
+    closed = partial.withWatermark("landed_at", f"{slack_hours} hours").groupBy(*HOUR_COLUMNS).applyInPandasWithState(
+        close, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
     writer = closed.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if trigger:

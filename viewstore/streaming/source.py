@@ -26,7 +26,7 @@ def read_dump_stream(
     Columns: ``lang, name, views, bytes``, the hour labels (with
     ``with_hour``) and ``landed_at``, the file's modification time.
     """
-    reader = spark.readStream.format("text").option("maxFileAge", "36500d")
+    reader = spark.readStream.format("text").option("maxFileAge", "36500d").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.load(path).select(
