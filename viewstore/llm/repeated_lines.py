@@ -43,7 +43,9 @@ def drop_repeated_lines(docs: DataFrame, *, id_column: str = "doc_id", text_colu
     )
     # The rows travel as one value, so that no column of theirs can clash.
     rows = docs.select(F.struct(*(F.col(name) for name in docs.columns)).alias("row"))
-    kept = rows.join(stage(later, "cuts"), F.col("row")[id_column] == F.col("cut_id"), "left")
+    # The cuts grow with the corpus, so they are never broadcast.
+    cuts = stage(later, "cuts").hint("merge")
+    kept = rows.join(cuts, F.col("row")[id_column] == F.col("cut_id"), "left")
     text = F.col("row")[text_column]
     cleaned = F.when(F.col("cut").isNull(), F.struct(text.alias("text"), F.lit(0).alias("removed"))).otherwise(
         _without(text, F.col("cut"))
