@@ -21,6 +21,8 @@ _BYTES = np.arange(256)
 IS_SPACE = (_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13))
 # Everything in ASCII but letters and digits; other characters belong to words.
 IS_PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+_IS_LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+_IS_MARK = np.isin(_BYTES, [ord(mark) for mark in ".,;:!?"])
 _LOWERED = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint64) + np.uint64(1)
 
 
@@ -51,9 +53,12 @@ def word_hashes(texts: pa.Array, separators: np.ndarray = IS_SPACE) -> tuple[np.
 
 
 def located_words(
-    texts: pa.Array, separators: np.ndarray = IS_SPACE
+    texts: pa.Array, separators: np.ndarray = IS_SPACE, split_marks: bool = False
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """As ``word_hashes``, with where each word starts in the texts' bytes, and the bytes."""
+    """As ``word_hashes``, with where each word starts in the texts' bytes, and the bytes.
+
+    With ``split_marks`` a last ``. , ; : ! ?`` right after an ASCII letter is a word of its own.
+    """
     global _powers
     nothing = np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64), np.empty(0, np.int64), np.empty(0, np.uint8)
     texts = pa.array(texts.fill_null(""), pa.large_string())
@@ -70,6 +75,9 @@ def located_words(
     first[1:] = space[:-1]
     first[offsets[:-1][offsets[:-1] < size]] = True
     first &= ~space
+    if split_marks:
+        last = np.append(space[1:] | first[1:], True)
+        first[1:] |= _IS_MARK[raw[1:]] & _IS_LETTER[raw[:-1]] & last[1:]
     starts = np.flatnonzero(first)
     if not len(starts):
         return nothing

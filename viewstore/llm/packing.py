@@ -8,6 +8,8 @@ example fits is filled with the beginning of one, whose rest is packed later.
 
 from __future__ import annotations
 
+import functools
+import itertools
 import os
 from collections.abc import Iterator
 
@@ -22,8 +24,8 @@ from .hashing import located_words, pieces
 
 # Examples among which the next one is chosen.
 POOL = 1024
-# Words whose ids a task remembers.
-REMEMBERED = 300_000
+# Words whose ids a Python worker remembers, in about 40 bytes each.
+REMEMBERED = 1_500_000
 SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, loss_tokens long, "
     "sequence_id long, offset long, ids binary"
@@ -58,7 +60,7 @@ def pack(
     limits = np.array([tokens, segments, loss_tokens])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordTokenizer(tokenizer_path)
+        encode = _tokenizer(tokenizer_path)
         packer = _Packer(limits, TaskContext.get().partitionId() << 40)
         for batch in batches:
             for part in pieces(batch, "text"):
@@ -75,33 +77,56 @@ def pack(
 class WordTokenizer:
     """Ids of whole texts, from a tokenizer that never joins words across white space.
 
-    Each distinct word is tokenized once and remembered.
+    Each distinct word is tokenized once and remembered.  A mark such as a
+    comma after an ASCII letter counts as a word of its own, as the tokenizer
+    never joins those either.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(os.fspath(path))
-        self.known: dict[int, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        # Word hashes in ascending order, and where each word's ids lie.
+        self.known, self.begin, self.size = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.ids = np.empty(0, "<u4")
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
-        hashes, bounds, starts, raw = located_words(texts)
+        hashes, bounds, starts, raw = located_words(texts, split_marks=True)
         distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        keys = distinct.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        ends = np.append(starts[1:], len(raw))
-        words = [bytes(raw[starts[first[i]] : ends[first[i]]]).strip() for i in new]
-        encoded = self.tokenizer.encode_batch([word.decode() for word in words], add_special_tokens=False)
-        for i, found in zip(new, encoded, strict=True):
-            self.known[keys[i]] = np.array(found.ids, "<u4").tobytes()
-        ids = [self.known[key] for key in keys]
-        sizes = np.array([len(x) // 4 for x in ids], np.int64)
-        flat, begin = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(sizes) - sizes
-        number = sizes[which]
+            self._forget()
+        at = np.searchsorted(self.known, distinct)
+        new = np.ones(len(distinct), bool)
+        inside = at < len(self.known)
+        new[inside] = self.known[at[inside]] != distinct[inside]
+        if new.any():
+            # A word ends before the next one at the latest, and never spans texts.
+            ends = np.append(starts[1:], len(raw))
+            self._learn(distinct[new], at[new], [
+                bytes(raw[a:b]).strip().decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
+            ])
+            at = np.searchsorted(self.known, distinct)
+        number = self.size[at][which]
         out = np.concatenate(([0], np.cumsum(number)))
-        all_ids = flat[np.repeat(begin[which] - out[:-1], number) + np.arange(out[-1])]
+        all_ids = self.ids[np.repeat(self.begin[at][which] - out[:-1], number) + np.arange(out[-1])]
         return [all_ids[out[a] : out[b]] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
+    def _learn(self, hashes: np.ndarray, at: np.ndarray, words: list[str]) -> None:
+        found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        size = np.array([len(ids) for ids in found], np.int64)
+        begin = len(self.ids) + np.cumsum(size) - size
+        self.ids = np.concatenate((self.ids, np.fromiter(itertools.chain.from_iterable(found), "<u4", size.sum())))
+        self.known, self.begin, self.size = (
+            np.insert(old, at, add) for old, add in ((self.known, hashes), (self.begin, begin), (self.size, size))
+        )
+
+
+@functools.cache
+def _tokenizer(path: str) -> WordTokenizer:
+    """One per Python worker, which keeps its words from task to task."""
+    return WordTokenizer(path)
+
 
 class _Packer:
     def __init__(self, limits: np.ndarray, first_sequence: int) -> None:
