@@ -58,10 +58,11 @@ def quality(
     ``broken_rules``.  A null text counts as empty and fails.  Rows stay as
     they are: repeated and null ids are judged row by row.
     """
+    # As a generated row the measures are computed once; the optimizer would copy
+    # projected ones into every condition of a filter on the verdict.
     measured = docs.select(
         F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
-    ).select("doc_id", let(F.col("text"), lambda text: _measures(text, stop_words)).alias("measures"))
-    measured = measured.select("doc_id", "measures.*")
+    ).select("doc_id", F.inline(F.array(let(F.col("text"), lambda text: _measures(text, stop_words)))))
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     broken = F.array_compact(F.array(*(F.when(~_holds(rule), F.lit(rule.name)) for rule in rules)))
     return measured.select(
