@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from viewstore.plans.ingest import ingest, ingest_deliveries
+from viewstore.plans.ingest import ingest, ingest_deliveries, reload_hour
 from viewstore.plans.reports import report, report_direct
 from viewstore.sinks.store_writer import compact_store
 from viewstore.sources.store import read_store
@@ -217,3 +217,24 @@ def test_strict_ingest_stops_on_a_bad_line(spark, tmp_path):
         ingest(spark, [path], root, strict=True)
     ingest(spark, [path], root)
     assert [(r.name, r.views) for r in read_store(spark, root).collect()] == [("A", 1)]
+
+
+def test_reload_hour_covers_every_label_of_it(spark, tmp_path):
+    root = str(tmp_path / "store")
+    for folder in ("old", "1", "2"):
+        (tmp_path / folder).mkdir()
+    old = [_write_gz(tmp_path / f"old/pagecounts-20240309-{hour}.gz", "en Old 1 1\n") for hour in ("050001", "060000")]
+    ingest(spark, old, root)
+    name = "pagecounts-20240309-050002.gz"
+    first = _write_gz(tmp_path / "1" / name, "en First 2 1\n")
+    second = _write_gz(tmp_path / "2" / name, "en New 3 1\nen New 3 1\nen Talk:New 4 1\nbroken\n")
+    deliveries = spark.createDataFrame(
+        [(1, name, 1, first), (2, name, 2, second)], "file_id long, path string, delivered_at int, location string"
+    )
+    expected = [("New", 3, "050000"), ("New", 3, "050000"), ("Old", 1, "060000")]
+    for _ in range(2):
+        reload_hour(spark, deliveries, root, "2024", "03", "09", "050000")
+        rows = read_store(spark, root).select("name", "views", "hour").collect()
+        assert sorted(tuple(r) for r in rows) == expected
+    reload_hour(spark, deliveries, root, "2024", "03", "09", "060000")
+    assert read_store(spark, root).count() == 3

@@ -1,6 +1,6 @@
 """End-to-end jobs: ingest, reports, and jobs over a folder of tables."""
 
-from viewstore.plans.ingest import ingest, ingest_deliveries, load_dumps
+from viewstore.plans.ingest import ingest, ingest_deliveries, load_dumps, reload_hour
 from viewstore.plans.reports import report, report_direct
 
-__all__ = ["ingest", "ingest_deliveries", "load_dumps", "report", "report_direct"]
+__all__ = ["ingest", "ingest_deliveries", "load_dumps", "reload_hour", "report", "report_direct"]
