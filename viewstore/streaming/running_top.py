@@ -34,21 +34,14 @@ _SNAPSHOT = "lang string, name string, views bigint, rank int"
 _KEY = ["lang", "name"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    hpath, fs = hadoop_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def _snapshot_before(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
-    """The newest snapshot written by a batch before ``batch_id``."""
-    if not _exists(spark, out):
+def _newest_snapshot(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """The snapshot of the latest batch (before the given one), found by folder name."""
+    pattern, fs = hadoop_path(spark, f"{out.rstrip('/')}/batch_id=*")
+    batches = [int(status.getPath().getName().split("=")[1]) for status in fs.globStatus(pattern) or []]
+    batches = [batch for batch in batches if before is None or batch < before]
+    if not batches:
         return spark.createDataFrame([], _SNAPSHOT)
-    last = f"{out.rstrip('/')}/batch_id={batch_id - 1}"
-    if batch_id > 0 and _exists(spark, last):
-        return spark.read.schema(_SNAPSHOT).parquet(last)
-    earlier = spark.read.parquet(out).where(F.col("batch_id") < batch_id)
-    newest = earlier.select(F.max("batch_id")).scalar()
-    return earlier.where(F.col("batch_id") == newest).select("lang", "name", "views", "rank")
+    return spark.read.schema(_SNAPSHOT).parquet(f"{out.rstrip('/')}/batch_id={max(batches)}")
 
 
 def _ranked_below(new_views, new_name, old_views, old_name):
@@ -61,7 +54,7 @@ def _snapshot_writer(spark: SparkSession, out: str, checkpoint: str, k: int):
         # micro-batch, and a lost cache block is recomputed from the batch.
         changes = changes.select("lang", "name", F.col("views").cast("bigint").alias("views")).persist()
         try:
-            previous = _snapshot_before(spark, out, batch_id)
+            previous = _newest_snapshot(spark, out, before=batch_id)
             unchanged = previous.select("lang", "name", "views").join(changes.select(*_KEY), _KEY, "left_anti")
             top = top_pages(unchanged.unionByName(changes), k, rank="rank")
 
@@ -120,8 +113,4 @@ def start_running_top(
 
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     """The newest top list written by ``start_running_top`` (empty before the first)."""
-    if not _exists(spark, out):
-        return spark.createDataFrame([], "lang string, name string, views bigint")
-    snapshots = spark.read.parquet(out)
-    newest = snapshots.select(F.max("batch_id")).scalar()
-    return snapshots.where(F.col("batch_id") == newest).select("lang", "name", "views")
+    return _newest_snapshot(spark, out).select("lang", "name", "views")
