@@ -10,7 +10,9 @@ from viewstore.operators.filters import drop_matching, drop_namespaced, drop_pre
 from viewstore.operators.ranking import page_totals, rank_all_pages, rank_dense, sort_pages, top_pages
 from viewstore.plans.ingest import ingest, ingest_deliveries
 from viewstore.plans.reports import report, report_direct
+from viewstore.plans.restatement import restate_daily_top
 from viewstore.schema import HOUR_COLUMNS, NAMESPACE_PREFIXES, RAW_SCHEMA, STORE_COLUMNS, STORE_SCHEMA
+from viewstore.sinks.repair import repair_store
 from viewstore.sinks.store_writer import compact_store, write_store
 from viewstore.sources.dumps import read_dump_files
 from viewstore.sources.store import read_store
@@ -33,8 +35,10 @@ __all__ = [
     "rank_dense",
     "read_dump_files",
     "read_store",
+    "repair_store",
     "report",
     "report_direct",
+    "restate_daily_top",
     "sort_pages",
     "top_pages",
     "write_store",

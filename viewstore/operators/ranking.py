@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from viewstore.operators.joins import join_small, materialize
 from viewstore.operators.numbering import number_rows
-from viewstore.schema import MAIN_PAGE
+from viewstore.schema import DAY_COLUMNS, MAIN_PAGE
 
 
 def page_totals(df: DataFrame, alias: str = "views", by: Sequence[str] = ("lang", "name")) -> DataFrame:
@@ -58,6 +58,27 @@ def top_pages(
     return ranked if rank else ranked.drop(column)
 
 
+def daily_top_pages(store: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most viewed pages of each language and stored day, with their rank."""
+    totals = page_totals(store, by=(*DAY_COLUMNS, "lang", "name"))
+    ranked = top_pages(totals, k, partition_by=(*DAY_COLUMNS, "lang"), rank="rank")
+    return ranked.select(*DAY_COLUMNS, "lang", "name", "views", F.col("rank").cast("int").alias("rank"))
+
+
+def changed_ranks(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Pages whose rank or views differ between two daily top lists.
+
+    The old or new values are null where the page isn't in that list.
+    """
+    keys = [*DAY_COLUMNS, "lang", "name"]
+    values = lambda side: [F.col(name).alias(f"{side}_{name}") for name in ("rank", "views")]
+    both = before.select(*keys, *values("old")).unionByName(after.select(*keys, *values("new")), allowMissingColumns=True)
+    columns = ["old_rank", "new_rank", "old_views", "new_views"]
+    merged = both.groupBy(*keys).agg(*(F.max(name).alias(name) for name in columns))
+    same = F.col("old_rank").eqNullSafe(F.col("new_rank")) & F.col("old_views").eqNullSafe(F.col("new_views"))
+    return merged.where(~same)
+
+
 def rank_all_pages(totals: DataFrame) -> DataFrame:
     """Number every page 1..n within its language (views desc, then title)."""
     ranked = number_rows(

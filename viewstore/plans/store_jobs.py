@@ -119,9 +119,7 @@ def hourly_top10(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_top10(spark: SparkSession, folder: str) -> DataFrame:
     """Top ten pages per language for every stored day."""
-    totals = ranking.page_totals(page_counts(spark, folder), by=(*DAY_COLUMNS, "lang", "name"))
-    ranked = ranking.top_pages(totals, 10, partition_by=(*DAY_COLUMNS, "lang"), rank="rank")
-    return ranked.select(*DAY_COLUMNS, "lang", "name", "views", F.col("rank").cast("int").alias("rank"))
+    return ranking.daily_top_pages(page_counts(spark, folder), 10)
 
 
 def daily_page_totals(spark: SparkSession, folder: str) -> DataFrame:

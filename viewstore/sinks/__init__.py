@@ -1,5 +1,6 @@
 """Writers: the partitioned store, CSV reports and Parquet tables."""
 
+from viewstore.sinks.repair import repair_store
 from viewstore.sinks.reports import REPORT_CSV_OPTIONS, read_report, write_csv, write_report, write_table
 from viewstore.sinks.store_writer import compact_store, write_store
 
@@ -7,6 +8,7 @@ __all__ = [
     "REPORT_CSV_OPTIONS",
     "compact_store",
     "read_report",
+    "repair_store",
     "write_csv",
     "write_report",
     "write_store",
