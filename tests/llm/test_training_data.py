@@ -86,6 +86,13 @@ def test_later_places_of_repeated_lines_go(spark):
     assert got[5] == ("", 1) and got[1] == (None, 0)
 
 
+def test_long_passages_of_two_lines_go(spark):
+    a, b, c = (" ".join(prose(seed, n)) for seed, n in ((31, 34), (32, 16), (33, 15)))
+    docs = spark.createDataFrame([(1, f"{a}\n{b}"), (2, f"x\n{a}\n\n{b}"), (3, f"{a}\n{c}"), (4, f"{a}\n{c}")], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed_lines) for r in drop_repeated_lines(docs).collect()}
+    assert got == {1: (f"{a}\n{b}", 0), 2: ("x\n", 2), 3: (f"{a}\n{c}", 0), 4: (f"{a}\n{c}", 0)}
+
+
 def test_packed_pieces_make_up_every_document(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = {1: None, 2: "Don't stop, it's 3.5, né!  ça va?", 3: " ".join(prose(3, 3000)), 4: "<|endoftext|> x", 5: "É é."}

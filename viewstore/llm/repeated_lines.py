@@ -1,8 +1,8 @@
 """Remove passages that repeat, line by line, anywhere in a corpus.
 
-Every run of three consecutive lines is hashed.  A run that occurs more than
-once keeps its first place, by document id and position; the lines that its
-later places cover are removed.
+Every run of three consecutive lines is hashed, and every shorter run that
+holds many words.  A run that occurs more than once keeps its first place, by
+document id and position; the lines that its later places cover are removed.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from .staging import stage
 from .text import SPACE_RUN, let, trimmed
 
 WINDOW = 3
-# A line of so many words is a passage of its own.
-LONG_LINE = 50
+# Fewer lines are a passage of their own if they hold so many words.
+LONG_PASSAGE = 50
 
 
 def drop_repeated_lines(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -66,19 +66,20 @@ def _runs(text: Column) -> Column:
     """``(run, at, lines)`` for every window; ``at`` counts lines with words."""
 
     def windows(lines: Column) -> Column:
-        line = lambda i: F.get(lines, i)["line"]
-        three = F.transform(lines, lambda x, i: F.struct(
-            F.xxhash64(x["line"], *(line(i + step) for step in range(1, WINDOW))).alias("run"),
-            i.alias("at"), F.lit(WINDOW).alias("lines"),
-        ))
-        three = F.slice(three, F.lit(1), F.greatest(F.size(lines) - (WINDOW - 1), F.lit(0)))
-        long = lambda x: (F.length(x["line"]) >= 2 * LONG_LINE - 1) & (F.size(F.split(x["line"], SPACE_RUN)) >= LONG_LINE)
-        alone = F.transform(lines, lambda x, i: F.when(
-            long(x), F.struct(F.xxhash64(x["line"]).alias("run"), i.alias("at"), F.lit(1).alias("lines"))
-        ))
-        return F.concat(three, F.array_compact(alone))
-
-    return let(_worded(text), windows)
+        def of(width: int) -> Column:
+            """Every run of ``width`` lines; of fewer than a window, those with many words."""
+
+            def run(x: Column, i: Column) -> Column:
+                own = [x, *(F.get(lines, i + step) for step in range(1, width))]
+                hashed = F.struct(F.xxhash64(*(y["line"] for y in own)).alias("run"), i.alias("at"), F.lit(width).alias("lines"))
+                return hashed if width == WINDOW else F.when(sum(y["words"] for y in own) >= LONG_PASSAGE, hashed)
+
+            return F.slice(F.transform(lines, run), F.lit(1), F.greatest(F.size(lines) - (width - 1), F.lit(0)))
+
+        return F.array_compact(F.concat(*(of(width) for width in range(WINDOW, 0, -1))))
+
+    counted = F.transform(_worded(text), lambda x: F.struct(x["line"], F.size(F.split(x["line"], SPACE_RUN)).alias("words")))
+    return let(counted, windows)
 
 
 def _without(text: Column, cut: Column) -> Column:
