@@ -31,9 +31,22 @@ def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_number``, since ids can be missing or repeat; written, so that it stays the same."""
+    return stage(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-rows")
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    """One row of each group of near-duplicates: the smallest id, or any row if none has one."""
+    rows = _numbered(docs)
+    groups = near_duplicates(rows, id_column="row_number").select(F.col("doc_id").alias("row_number"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number"))
+    kept = stage(
+        rows.select("row_number", "doc_id").join(groups, "row_number")
+        .groupBy("component_id").agg(first.alias("first")).select("first.row_number"),
+        "kept-rows",
+    )
+    return rows.join(kept, "row_number", "left_semi").select(*docs.columns)
 
 
 def clean_of_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import one_of_each
 from viewstore.llm import toxicity
 from viewstore.llm.archive_audit import audit
 from viewstore.llm.chat_perspectives import perspectives
@@ -60,6 +61,14 @@ def test_near_duplicates_match_brute_force(spark):
     assert got[1].n_shingles == 0 and got[6].n_shingles == 1
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = (" ".join(prose(seed, 60)) for seed in (41, 42, 43))
+    rows = [(None, a), (7, a), (7, a), (8, f"{a} x"), (None, b), (None, b), (9, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in one_of_each(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(7, a), (None, b), (9, c)], key=str)
+
+
 def test_operators_take_empty_tables_and_odd_rows(spark):
     items = spark.createDataFrame([(1, " ".join(prose(1, 300)[50:90])), (2, None), (None, "x")], "item_id long, text string")
     for docs, rows in ((odd_docs(spark), 9), (odd_docs(spark).limit(0), 0)):
