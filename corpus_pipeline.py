@@ -51,8 +51,10 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def clean_of_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
-    found = find_benchmark_items(docs, table(spark, folder, "benchmark"))
-    return docs.join(stage(found.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti")
+    rows = _numbered(docs)
+    found = find_benchmark_items(rows, table(spark, folder, "benchmark"), id_column="row_number")
+    leaks = stage(found.select(F.col("doc_id").alias("row_number")).distinct(), "leaks")
+    return rows.join(leaks, "row_number", "left_anti").select(*docs.columns)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

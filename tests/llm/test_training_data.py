@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from corpus_pipeline import one_of_each
+from corpus_pipeline import clean_of_benchmark, one_of_each
 from viewstore.llm import toxicity
 from viewstore.llm.archive_audit import audit
 from viewstore.llm.chat_perspectives import perspectives
@@ -69,6 +69,14 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(got, key=str) == sorted([(7, a), (None, b), (9, c)], key=str)
 
 
+def test_rows_without_an_id_are_searched_for_benchmark_text(spark, tmp_path):
+    leak, clean = prose(44, 60), " ".join(prose(45, 60))
+    items = spark.createDataFrame([(1, " ".join(leak[10:40]))], "item_id long, text string")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, " ".join(leak)), (None, clean), (1, " ".join(leak)), (2, clean)], "doc_id long, text string")
+    assert {tuple(r) for r in clean_of_benchmark(spark, docs, str(tmp_path)).collect()} == {(None, clean), (2, clean)}
+
+
 def test_operators_take_empty_tables_and_odd_rows(spark):
     items = spark.createDataFrame([(1, " ".join(prose(1, 300)[50:90])), (2, None), (None, "x")], "item_id long, text string")
     for docs, rows in ((odd_docs(spark), 9), (odd_docs(spark).limit(0), 0)):
