@@ -150,6 +150,10 @@ def test_passages_join_only_where_it_pays():
     assert toxicity.toxic_passages([0, 2, 500], [5.0, 5.0, 3.0], 0.1) == [(0, 3, pytest.approx(9.9)), (500, 501, pytest.approx(3.0))]
 
 
+def test_recurring_words_count_once_in_each_stretch():
+    assert toxicity._fresh([0, 80, 160, 240, 320], [1] * 5) == [True, False, True, False, True]
+
+
 def test_audit_finds_the_damaged_records(spark):
     # Deliberately damaged copies.
     first = [(1, i * 100_000, f"r{i}") for i in range(40)]

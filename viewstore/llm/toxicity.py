@@ -134,12 +134,13 @@ def _score(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.R
 
 
 def _fresh(places: list[int], words: list[int]) -> list[bool]:
-    """Whether each word did not just appear."""
+    """Whether each word counts: not if it already did within the last ``ECHO`` words."""
     last: dict[int, int] = {}
     fresh = []
     for place, word in zip(places, words, strict=True):
         fresh.append(place - last.get(word, place - ECHO - 1) > ECHO)
-        last[word] = place
+        if fresh[-1]:
+            last[word] = place
     return fresh
 
 
