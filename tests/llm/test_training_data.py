@@ -146,6 +146,13 @@ def test_the_longest_url_rule_decides(spark):
                    3: ("", "", None, "allow"), 4: ("z.org", "", None, "allow")}
 
 
+def test_small_sections_are_not_judged_by_their_neighbours(spark):
+    rules = (Rule("block", "a.net", "/es/"), Rule("block", "a.net", "/fr/"), Rule("allow", "com", "/"))
+    urls = [f"http://{site}/{i}" for site, n in (("a.net/es", 300), ("a.net/fr", 300), ("a.net/de", 4), ("b.com/de", 20)) for i in range(n)]
+    got = judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).filter("rule IS NULL").collect()
+    assert [(r.verdict, r.template) for r in got] == [("allow", "/de/*")] * 4
+
+
 def test_passages_join_only_where_it_pays():
     assert toxicity.toxic_passages([0, 2, 500], [5.0, 5.0, 3.0], 0.1) == [(0, 3, pytest.approx(9.9)), (500, 501, pytest.approx(3.0))]
 

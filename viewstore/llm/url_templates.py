@@ -21,8 +21,8 @@ from .text import let
 
 # Segments that get branches of their own; what lies deeper belongs to the last.
 DEPTH = 3
-# A segment stays literal if it makes up such a share of its parent's URLs.
-LEAST_SHARE = 0.02
+# URLs that a segment needs to stay literal on its own account.
+LEAST_URLS = 5
 # Standard errors by which a branch must differ from its parent to stand alone.
 DIFFERENT = 2.0
 # Weight of the parent's share, in URLs, and the share from which a template is blocked.
@@ -59,9 +59,9 @@ def judge(
         "paths",
     )
     everywhere = paths.groupBy("segments").agg(*(F.sum(name).alias(name) for name in ("urls", "labelled", "blocked")))
-    common = _judged(everywhere.withColumn("host", F.lit(""))).select("segments", F.col("share").alias("common"))
+    common = _judged(everywhere.withColumn("host", F.lit("")), apart=False).select("segments", F.col("share").alias("common"))
     judged = stage(
-        _judged(paths).join(common, "segments").select(
+        _judged(paths, apart=True).join(common, "segments").select(
             "host", "segments", F.concat(F.lit("/"), F.array_join("nodes", "/")).alias("template"),
             F.coalesce("share", "common").alias("blocked_share"),
         ),
@@ -100,8 +100,13 @@ def _segments(path: Column) -> Column:
     return F.slice(F.filter(F.split(path, "/"), lambda segment: segment != ""), 1, DEPTH)
 
 
-def _templates(paths: DataFrame) -> DataFrame:
-    """``paths`` with ``nodes``, each segment as it is or ``*``, from the root down."""
+def _templates(paths: DataFrame, apart: bool) -> DataFrame:
+    """``paths`` with ``nodes``, each segment as it is or ``*``, from the root down.
+
+    On one host, rules label whole sections, so what they label says nothing of
+    a section beside it: with ``apart``, named branches without labels are never
+    merged with labelled ones.  Over all hosts, rare ones are.
+    """
     paths = paths.withColumn("nodes", F.array().cast("array<string>"))
     for depth in range(DEPTH):
         segment = F.get("segments", F.lit(depth))
@@ -112,12 +117,14 @@ def _templates(paths: DataFrame) -> DataFrame:
             "branches",
         )
         parents = children.groupBy("host", "nodes").agg(
-            F.sum("urls").alias("all_urls"), F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked")
+            F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked")
+        )
+        named = ~F.col("segment").rlike("^[0-9]+([.][a-z]+)?$")
+        alone = F.when(F.col("labelled") > 0, (F.col("labelled") >= LEAST_URLS) & _differs()).otherwise(
+            (F.col("urls") >= LEAST_URLS) | (F.lit(apart) & (F.col("all_labelled") > 0))
         )
-        frequent = F.col("urls") >= LEAST_SHARE * F.col("all_urls")
-        named = frequent & ~F.col("segment").rlike("^[0-9]+([.][a-z]+)?$")
         literal = stage(
-            children.join(stage(parents, "parents"), ["host", "nodes"]).filter(named & _differs())
+            children.join(stage(parents, "parents"), ["host", "nodes"]).filter(named & alone)
             .select("host", "nodes", "segment", F.lit(True).alias("literal")),
             "literal-branches",
         )
@@ -130,11 +137,7 @@ def _templates(paths: DataFrame) -> DataFrame:
 
 
 def _differs() -> Column:
-    """Whether a branch's share of blocked URLs is unlike its siblings'.
-
-    A branch without labels can't be told from them, but may be one that other
-    hosts know, so it stays.
-    """
+    """Whether a labelled branch's share of blocked URLs is unlike its siblings'."""
     others = F.col("all_labelled") - F.col("labelled")
     share = let(
         (F.col("all_blocked") + 0.5) / (F.col("all_labelled") + 1.0),
@@ -143,15 +146,15 @@ def _differs() -> Column:
     gap = F.abs(
         F.col("blocked") / F.greatest("labelled", F.lit(1)) - (F.col("all_blocked") - F.col("blocked")) / F.greatest(others, F.lit(1))
     )
-    return (F.col("labelled") == 0) | (gap > DIFFERENT * share)
+    return gap > DIFFERENT * share
 
 
-def _judged(paths: DataFrame) -> DataFrame:
+def _judged(paths: DataFrame, apart: bool) -> DataFrame:
     """``(host, segments, nodes, share)``; ``share`` is null for templates without labels.
 
     The blocked share of a template is drawn towards its host's.
     """
-    templates = _templates(paths)
+    templates = _templates(paths, apart)
     total = [F.sum(name).alias(name) for name in ("labelled", "blocked")]
     hosts = stage(
         templates.groupBy("host").agg(*total).filter("labelled > 0").select("host", (F.col("blocked") / F.col("labelled")).alias("usual")),
