@@ -153,6 +153,13 @@ def test_small_sections_are_not_judged_by_their_neighbours(spark):
     assert [(r.verdict, r.template) for r in got] == [("allow", "/de/*")] * 4
 
 
+def test_sections_far_down_a_path_are_told_apart(spark):
+    rules = (Rule("block", "a.net", "/a/b/c/d/"), Rule("allow", "a.net", "/a/b/c/e/"))
+    urls = [f"http://{host}/a/b/c/{end}/{i}" for host, n in (("a.net", 20), ("b.org", 1)) for end in "de" for i in range(n)]
+    got = judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).filter("rule IS NULL").collect()
+    assert {r.path: r.verdict for r in got} == {"/a/b/c/d/0": "block", "/a/b/c/e/0": "allow"}
+
+
 def test_passages_join_only_where_it_pays():
     assert toxicity.toxic_passages([0, 2, 500], [5.0, 5.0, 3.0], 0.1) == [(0, 3, pytest.approx(9.9)), (500, 501, pytest.approx(3.0))]
 

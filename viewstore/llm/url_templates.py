@@ -11,6 +11,7 @@ their template.
 
 from __future__ import annotations
 
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +20,6 @@ from pyspark.sql import functions as F
 from .staging import stage
 from .text import let
 
-# Segments that get branches of their own; what lies deeper belongs to the last.
-DEPTH = 3
 # URLs that a segment needs to stay literal on its own account.
 LEAST_URLS = 5
 # Standard errors by which a branch must differ from its parent to stand alone.
@@ -96,8 +95,8 @@ def _rule(rules: tuple[Rule, ...]) -> Column:
 
 
 def _segments(path: Column) -> Column:
-    """The first segments of a path, without empty ones."""
-    return F.slice(F.filter(F.split(path, "/"), lambda segment: segment != ""), 1, DEPTH)
+    """The segments of a path, without empty ones."""
+    return F.filter(F.split(path, "/"), lambda segment: segment != "")
 
 
 def _templates(paths: DataFrame, apart: bool) -> DataFrame:
@@ -107,8 +106,8 @@ def _templates(paths: DataFrame, apart: bool) -> DataFrame:
     a section beside it: with ``apart``, named branches without labels are never
     merged with labelled ones.  Over all hosts, rare ones are.
     """
-    paths = paths.withColumn("nodes", F.array().cast("array<string>"))
-    for depth in range(DEPTH):
+    paths = stage(paths.withColumn("nodes", F.array().cast("array<string>")), "templates")
+    for depth in count():
         segment = F.get("segments", F.lit(depth))
         children = stage(
             paths.filter(segment.isNotNull()).groupBy("host", "nodes", segment.alias("segment")).agg(
@@ -116,6 +115,8 @@ def _templates(paths: DataFrame, apart: bool) -> DataFrame:
             ),
             "branches",
         )
+        if children.isEmpty():
+            return paths
         parents = children.groupBy("host", "nodes").agg(
             F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked")
         )
@@ -129,11 +130,11 @@ def _templates(paths: DataFrame, apart: bool) -> DataFrame:
             "literal-branches",
         )
         node = F.when(F.col("segment").isNull(), F.lit(None)).when(F.col("literal"), F.col("segment")).otherwise("*")
-        paths = (
+        paths = stage(
             paths.withColumn("segment", segment).join(literal, ["host", "nodes", "segment"], "left")
-            .withColumn("nodes", F.array_compact(F.concat("nodes", F.array(node)))).drop("segment", "literal")
+            .withColumn("nodes", F.array_compact(F.concat("nodes", F.array(node)))).drop("segment", "literal"),
+            "templates",
         )
-    return stage(paths, "templates")
 
 
 def _differs() -> Column:
