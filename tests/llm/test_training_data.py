@@ -88,6 +88,15 @@ def test_operators_take_empty_tables_and_odd_rows(spark):
         assert toxicity.score(docs, toxicity.learn(docs, docs.selectExpr("doc_id", "1 AS toxic"))).count() == rows
 
 
+def test_context_finds_unusual_addresses_and_numbers(spark):
+    # Made-up addresses and numbers.
+    texts = [f"write to jane{c}@example.com" for c in "abcdefgh"] + [f"ring me +1 555 123 450{i}" for i in range(8)]
+    texts += ["write to jane(at)example.com", "ring me 555 123 4567 today"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [tuple(s) for s in r.found] for r in find_personal_data(docs).collect() if r.found}
+    assert got == {16: [("email", 9, 28)], 17: [("phone", 8, 20)]}
+
+
 def test_quality_counts_repeated_runs(spark):
     text = "a b c d a b c x\n" + " ".join(f"the{i} of" for i in range(60))
     docs = odd_docs(spark, (10, text, "g"))

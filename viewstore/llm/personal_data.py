@@ -31,6 +31,11 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # Other things that look like identifiers, and the two words before them.
 _PART = r"[^\s\"'|,;<>()]"
 _TOKEN = re.compile(rf"(?<!{_PART})(?:(?![0-9]){_PART})*+[0-9]{_PART}*+")
+# Addresses that avoid the usual form, and digit groups as long as phone numbers.
+_AT, _DOT = r"(?:@|\x20?[(\[{]\x20?at\x20?[)\]}]\x20?)", r"(?:\.|\x20?[(\[{]\x20?dot\x20?[)\]}]\x20?)"
+_ADDRESS = re.compile(rf"(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)*+", re.IGNORECASE)
+_GROUPS = re.compile(r"(?<![^\s\"'|,;<>(])[+(]{0,2}[0-9]{1,8}(?:[\x20().-]{1,3}[0-9]{2,8})+(?![\w:])")
+_PHONE_DIGITS = range(7, 16)
 _BEFORE = re.compile(r"(\S+)\s+(\S+)\s*[\"'(]?\Z")
 _CONTEXT = 80
 
@@ -144,16 +149,11 @@ def _card(match: str) -> bool:
 
 def _contexts(text: str, base: list[tuple[str, int, int]]) -> list[dict]:
     """The known data and the unknown identifiers of a text, with the words before them."""
-    if not re.search("[0-9]", text):
-        return []
-    taken = sorted((start, end) for _, start, end in base)
-    spans = list(base)
-    at = 0
-    for token in _TOKEN.finditer(text):
-        while at < len(taken) and taken[at][1] <= token.start():
-            at += 1
-        if (at == len(taken) or taken[at][0] >= token.end()) and sum(c.isdigit() for c in token[0]) >= 5:
-            spans.append((None, *token.span()))
+    digits = lambda match: sum(c.isdigit() for c in match[0])
+    spans = _with_free(list(base), _ADDRESS.finditer(text))
+    if re.search("[0-9]", text):
+        spans = _with_free(spans, (m for m in _GROUPS.finditer(text) if digits(m) in _PHONE_DIGITS))
+        spans = _with_free(spans, (m for m in _TOKEN.finditer(text) if digits(m) >= 5))
     found = []
     for kind, start, end in spans:
         before = _BEFORE.search(text, max(0, start - _CONTEXT), start)
@@ -161,3 +161,15 @@ def _contexts(text: str, base: list[tuple[str, int, int]]) -> list[dict]:
             pattern = re.sub("[0-9]", "9", f"{before[1]} {before[2]}".lower())
             found.append({"kind": kind, "start": start, "end": end, "pattern": pattern, "value": text[start:end]})
     return found
+
+
+def _with_free(spans: list[tuple], matches: Iterator[re.Match]) -> list[tuple]:
+    """``spans`` and, of unknown kind, the matches that overlap none of them."""
+    taken = sorted((start, end) for _, start, end in spans)
+    free, at = [], 0
+    for match in matches:
+        while at < len(taken) and taken[at][1] <= match.start():
+            at += 1
+        if at == len(taken) or taken[at][0] >= match.end():
+            free.append((None, *match.span()))
+    return spans + free
