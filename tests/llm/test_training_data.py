@@ -97,6 +97,13 @@ def test_context_finds_unusual_addresses_and_numbers(spark):
     assert got == {16: [("email", 9, 28)], 17: [("phone", 8, 20)]}
 
 
+def test_short_benchmark_items_are_found_in_longer_texts(spark):
+    items = spark.createDataFrame([(1, "Blue whale"), (2, "whale blue"), (3, "a b c d")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "one two three blue WHALE four blue whale"), (2, "a b c d"), (3, "blue")], "doc_id long, text string")
+    got = {tuple(r) for r in find_benchmark_items(docs, items).collect()}
+    assert got == {(1, 1, 3, 2, 1.0), (2, 3, 0, 4, 1.0)}
+
+
 def test_quality_counts_repeated_runs(spark):
     text = "a b c d a b c x\n" + " ".join(f"the{i} of" for i in range(60))
     docs = odd_docs(spark, (10, text, "g"))

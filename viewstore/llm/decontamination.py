@@ -50,6 +50,8 @@ def find_benchmark_items(
         .withColumn("own_print", _simhash(F.col("own"))),
         "items",
     )
+    short = items.filter(F.col("n_words") < shingle_words)
+    items = items.filter(F.col("n_words") >= shingle_words)
     places = items.select("n_words", F.posexplode("own").alias("offset", "shingle")).select(
         "n_words", "offset", F.col("shingle.h").alias("h")
     ).distinct()
@@ -80,7 +82,10 @@ def find_benchmark_items(
     pairs = pairs.select("id", "start", "n_words", "item_id").distinct()
     verified = join_small(
         pairs.join(printed, ["id", "start", "n_words"]), items.select("item_id", "own"), "item_id"
-    ).withColumn("similarity", _similarity(F.col("shingles"), F.col("own")))
+    ).select("id", "item_id", "start", "n_words", _similarity(F.col("shingles"), F.col("own")).alias("similarity"))
+    widths = [row.n_words for row in short.select("n_words").distinct().collect()]
+    if widths:
+        verified = verified.unionByName(_whole(read(texts, id_column, text_column), short, widths))
     return (
         verified.filter(F.col("similarity") >= least_similarity).groupBy("id", "item_id")
         .agg(F.max(F.struct("similarity", (-F.col("start")).alias("start"), "n_words")).alias("best"))
@@ -91,6 +96,16 @@ def find_benchmark_items(
     )
 
 
+def _whole(texts: DataFrame, short: DataFrame, widths: list[int]) -> DataFrame:
+    """Every place of the items that are shorter than a shingle, which match whole or not at all."""
+    of = lambda width: F.transform(
+        runs(F.col("words"), width), lambda h, at: F.struct(h.alias("h"), at.alias("start"), F.lit(width).alias("n_words"))
+    )
+    found = texts.select("id", F.explode(F.concat(*map(of, widths))).alias("run")).select("id", "run.*")
+    whole = short.select("item_id", "n_words", F.get("own", F.lit(0))["h"].alias("h"))
+    return join_small(found, whole, ["h", "n_words"]).select("id", "item_id", "start", "n_words", F.lit(1.0).alias("similarity"))
+
+
 def _shingles(items: Column, width: int) -> Column:
     """Every shingle's hash ``h`` and weight ``w``, the letters it holds."""
     return runs(items, width, lambda *parts: F.struct(
