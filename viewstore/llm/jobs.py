@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from . import toxicity
 from .chat_perspectives import perspectives
 from .decontamination import find_benchmark_items
+from .lexical_search import search
 from .near_duplicates import near_duplicates
+from .near_vectors import near_vectors
 from .packing import pack
 from .personal_data import KINDS, find_personal_data, in_order
 from .quality_rules import quality
 from .repeated_lines import drop_repeated_lines
 from .url_templates import Rule, judge
+from .whitening import whiten
 
 # Hosts and paths that are known to be wanted or not.
 URL_RULES = (
@@ -103,3 +106,18 @@ def tokenizer_path() -> str:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of each document's text and whether it is good enough."""
     return quality(table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four leading whitened components of each embedding; a ``deviation`` beyond 64 bits is null."""
+    return whiten(table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicate embeddings that each embedding belongs to."""
+    return near_vectors(table(spark, folder, "embeddings"))
+
+
+def documents_by_benchmark_item(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each item of the benchmark."""
+    return search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
