@@ -172,3 +172,22 @@ def test_misnamed_file_in_a_folder_fails(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("en B 1 10\n", encoding="utf-8")
     with pytest.raises(ValueError):
         read_dump_files(spark, [str(tmp_path)])
+
+
+@pytest.mark.parametrize("line, expected", [
+    ('en A 1 2', ("en", "A", 1, 2)),
+    ('en "A B" 1 2', ("en", "A B", 1, 2)),
+    ('"en" "A" "1" "2"', ("en", "A", 1, 2)),
+    ('en "A"B 1 2', ("en", '"A"B', 1, 2)),
+    ('en "A b"c 1 2', ("en", '"A b"c', 1, 2)),
+    ('en A"b" 1 2', ("en", 'A"b"', 1, 2)),
+    ('en A" 1 2', ("en", 'A"', 1, 2)),
+    ('en "A 1 2', None),
+    ('en "" 1 2', None),
+    ('en "A B" 1 2 3', None),
+    ('en  1 2', None),
+    ('en "A" 1', None),
+])
+def test_quoted_fields(spark, line, expected):
+    rows = parse_lines(spark.createDataFrame([(line,)], "line string"), quoted=True).where("reason IS NULL").drop("reason").collect()
+    assert [tuple(r) for r in rows] == ([expected] if expected else [])

@@ -56,11 +56,12 @@ def test_restatement_lists_only_changes(spark, tmp_path):
     deliveries = spark.createDataFrame(
         [(1, "dumps/c1/pagecounts-20240301-000000.gz", 1, location)], "file_id long, path string, delivered_at int, location string"
     )
-    changes = restate_daily_top(spark, deliveries, root, k=3)
+    landing = f"{tmp_path}/*/dumps/*"
+    changes = restate_daily_top(spark, deliveries, landing, root, k=3)
     got = {r.name: (r.old_rank, r.new_rank, r.old_views, r.new_views) for r in changes.collect()}
     assert got == {"A": (1, None, 9, None), "New": (None, 1, None, 7)}
-    assert restate_daily_top(spark, deliveries, root, k=3).isEmpty()
-    assert restate_daily_top(spark, deliveries.limit(0), root).isEmpty()
+    assert restate_daily_top(spark, deliveries, landing, root, k=3).isEmpty()
+    assert restate_daily_top(spark, deliveries.limit(0), landing, root).isEmpty()
 
 
 def test_surge_alerts_follow_corrections(spark, tmp_path):

@@ -142,8 +142,8 @@ def test_latest_delivery_wins(spark, tmp_path):
         "file_id long, path string, delivered_at string, location string",
     ).withColumn("delivered_at", F.to_timestamp("delivered_at"))
     root = str(tmp_path / "store")
-    ingest_deliveries(spark, deliveries, root)
-    ingest_deliveries(spark, deliveries, root)
+    ingest_deliveries(spark, deliveries, f"{tmp_path}/d*", root)
+    ingest_deliveries(spark, deliveries, f"{tmp_path}/d*", root)
     assert [(r.name, r.views) for r in read_store(spark, root).collect()] == [("A", 5)]
 
 

@@ -21,13 +21,32 @@ from pyspark.sql import functions as F
 _INTEGER = r"\A-?[0-9]+\z"
 
 
-def split_fields(line: Column) -> Column:
+# With quoting on, a field that starts with a quote runs to the next quote, and
+# to the next space after it; any other field runs to the next space.
+_QUOTED_FIELD = '("[^"]*"[^ ]*|(?!")[^ ]*)'
+_QUOTED_LINE = rf"\A{' '.join([_QUOTED_FIELD] * 4)}\z"
+
+
+def split_fields(line: Column, quoted: bool = False) -> Column:
     """The line's fields as an array.
 
     ``split`` takes a regex; a single space is literal.  The limit -1 keeps
     trailing empty fields, so ``"a b 1 2 "`` has five fields.
+
+    With ``quoted`` a field wholly in double quotes loses them and may hold
+    spaces.  If more text follows its second quote, the quotes are part of the
+    field.  A line that doesn't come apart into four fields is returned whole.
     """
-    return F.split(line, " ", -1)
+    plain = F.split(line, " ", -1)
+    if not quoted:
+        return plain
+    fields = F.array(*(F.regexp_extract(line, _QUOTED_LINE, i) for i in range(1, 5)))
+    bare = F.transform(fields, lambda field: F.regexp_replace(field, r'\A"([^"]*)"\z', "$1"))
+    return (
+        F.when(~(line.startswith('"') | line.contains(' "')), plain)
+        .when(line.rlike(_QUOTED_LINE), bare)
+        .otherwise(F.array(line))
+    )
 
 
 def _count(text: Column) -> Column:

@@ -14,8 +14,8 @@ from viewstore.sources.deliveries import delivery_hours
 from viewstore.sources.store import read_store
 
 
-def restate_daily_top(spark: SparkSession, deliveries: DataFrame, root: str, k: int = 10) -> DataFrame:
-    """Merge deliveries into the store and list what changed in the daily top ``k``.
+def restate_daily_top(spark: SparkSession, deliveries: DataFrame, landing: str, root: str, k: int = 10) -> DataFrame:
+    """Merge deliveries that lie under ``landing`` into the store and list what changed in the daily top ``k``.
 
     Of each path the latest delivery counts, and hours that receive rows lose
     their old ones.  Only days from the first to the last delivered hour are
@@ -32,5 +32,5 @@ def restate_daily_top(spark: SparkSession, deliveries: DataFrame, root: str, k:
         return daily_top_pages(days, k)
 
     before = materialize(top())
-    ingest_deliveries(spark, deliveries, root, latest_only=True, mode="replace")
+    ingest_deliveries(spark, deliveries, landing, root)
     return changed_ranks(before, top())

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,9 @@ from viewstore.schema import DUMP_FILE_NAME_PATTERN, HOUR_COLUMNS, RAW_COLUMNS
 _NAME_RE = re.compile(DUMP_FILE_NAME_PATTERN)
 
 
-def parse_lines(df: DataFrame, line: str | Column = "line", keep: Iterable[str] = ()) -> DataFrame:
+def parse_lines(
+    df: DataFrame, line: str | Column = "line", keep: Iterable[str] = (), quoted: bool = False
+) -> DataFrame:
     """Parse a column of dump lines, keeping invalid lines with their reason.
 
     Returns ``keep`` columns, then ``lang, name, views, bytes, reason``.
@@ -33,7 +35,7 @@ def parse_lines(df: DataFrame, line: str | Column = "line", keep: Iterable[str]
     """
     keep = list(keep)
     line_col = F.col(line) if isinstance(line, str) else line
-    staged = df.select(*keep, line_col.alias("_line"), split_fields(line_col).alias("_fields"))
+    staged = df.select(*keep, line_col.alias("_line"), split_fields(line_col, quoted).alias("_fields"))
     parsed = parse_dump_line(F.col("_line"), F.col("_fields"))
     return staged.select(*keep, F.inline(F.array(parsed)))
 
@@ -61,19 +63,24 @@ def read_dump_files(
     with_hour: bool = True,
     keep_invalid: bool = False,
     strict: bool = False,
+    quoted: bool = False,
+    pick: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Read hourly dump files into ``lang, name, views, bytes`` rows.
 
-    Lines end at a line feed only, are read verbatim (no quoting) and split on single spaces into the
-    fixed four-column schema; malformed lines are skipped unless
-    ``keep_invalid``, and with ``strict`` the first one fails the job.  With
+    Lines end at a line feed only and split on single spaces into the fixed
+    four-column schema.  Quotes are plain characters; with ``quoted`` they
+    enclose fields that may hold spaces (see ``split_fields``).  Malformed
+    lines are skipped unless ``keep_invalid``, and with ``strict`` the first
+    one fails the job.  ``pick`` narrows the lines down by their ``file_path``
+    before they are parsed, where a folder or glob holds more than wanted.  With
     ``with_hour`` the four hour labels are taken from each file's base name
     and a file whose name does not match is an error.  The hidden
     ``_metadata`` columns of the file source supply the names.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     raw = spark.read.text(paths, lineSep="\n")
-    if with_hour:
+    if with_hour and pick is None:
         # Explicit file paths are checked as given; folders and globs are
         # checked on the listing the scan made.  Rows of any file that slips
         # through still fail on the per-row guard below.
@@ -87,7 +94,9 @@ def read_dump_files(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
     )
-    parsed = parse_lines(lines, "line", keep=("line", "file_path", "file_name"))
+    if pick is not None:
+        lines = pick(lines)
+    parsed = parse_lines(lines, "line", keep=("line", "file_path", "file_name"), quoted=quoted)
     if strict:
         failure = F.raise_error(F.concat(F.lit("malformed dump line ("), F.col("reason"), F.lit(") in "),
                                          F.col("file_path"), F.lit(": "), F.col("line")))
