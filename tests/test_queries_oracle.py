@@ -52,6 +52,8 @@ QUERIES = {
     "cache_working_set": store_jobs.cache_working_set,
     "title_suggestions": store_jobs.title_suggestions,
     "page_view_sessions": store_jobs.page_view_sessions,
+    "top10_date_ranges": store_jobs.top10_date_ranges,
+    "traffic_shifts": store_jobs.traffic_shifts,
 }
 
 

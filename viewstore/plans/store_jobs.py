@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewstore.operators import approx, forecast, ranking, rollups, titles, trends
+from viewstore.operators import approx, forecast, misspellings, ranking, rollups, shifts, titles, trends
 from viewstore.operators.filters import keep_languages
 from viewstore.operators.quality import missing_hours, repeated_hour_loads
+from viewstore.plans.date_ranges import top_pages_of_all_ranges, write_run_totals
 from viewstore.plans.reports import top_report, write_top_report
 from viewstore.plans.tables import page_counts
 from viewstore.schema import DAY_COLUMNS, HOUR_COLUMNS, REPORT_SCHEMA
@@ -252,3 +253,20 @@ def title_suggestions(spark: SparkSession, folder: str) -> DataFrame:
 def decoded_page_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Views per page with percent-escaped spellings added up."""
     return titles.decoded_page_totals(page_counts(spark, folder))
+
+
+def top10_date_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten most viewed pages per language for every range of stored days, from written roll-ups."""
+    runs = fresh_path(spark, "run-totals")
+    write_run_totals(page_counts(spark, folder), runs)
+    return top_pages_of_all_ranges(spark, runs)
+
+
+def traffic_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """The hour at which each page's traffic most clearly changed its level for good."""
+    return shifts.traffic_shifts(page_counts(spark, folder))
+
+
+def misspelt_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Rarely viewed misspelt titles with the much more viewed page that readers meant."""
+    return misspellings.misspelt_titles(page_counts(spark, folder))
