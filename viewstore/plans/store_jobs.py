@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewstore.operators import approx, forecast, misspellings, ranking, rollups, shifts, titles, trends
+from viewstore.operators import approx, forecast, misspellings, ranking, rollups, shifts, titles, together, trends
 from viewstore.operators.filters import keep_languages
 from viewstore.operators.quality import missing_hours, repeated_hour_loads
 from viewstore.plans.date_ranges import top_pages_of_all_ranges, write_run_totals
@@ -270,3 +270,8 @@ def traffic_shifts(spark: SparkSession, folder: str) -> DataFrame:
 def misspelt_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Rarely viewed misspelt titles with the much more viewed page that readers meant."""
     return misspellings.misspelt_titles(page_counts(spark, folder))
+
+
+def pages_moving_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages of different languages whose hourly traffic rises and falls together."""
+    return together.pages_moving_together(page_counts(spark, folder))
