@@ -7,6 +7,7 @@ from pathlib import Path
 
 
 from viewstore.sources.store import read_store
+from viewstore.streaming.fading_top import fading_top, start_fading_top
 from viewstore.streaming.hourly_totals import hourly_totals, start_language_hourly_stream
 from viewstore.streaming.ingest_stream import start_ingest_stream
 from viewstore.streaming.running_top import latest_snapshot, start_running_top
@@ -116,3 +117,22 @@ def test_running_top_falls_back_when_a_leader_drops(spark, tmp_path):
           base + dt.timedelta(hours=1))
     _run(start_running_top(spark, f"{landing}/*/*", out, ckpt, k=2, max_files_per_trigger=1))
     assert sorted(tuple(r) for r in latest_snapshot(spark, out).collect()) == [("de", "Q", 1), ("en", "Y", 8), ("en", "Z", 7)]
+
+
+def test_fading_list_forgets_old_views(spark, tmp_path):
+    landing, out, ckpt = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "ckpt")
+    more = [
+        (8, "pagecounts-20240304-020000", "en G 8 1\nen H 0 1\n", dt.datetime(2024, 3, 4, 3, 0, tzinfo=UTC)),
+        # Lands last, but its views have expired.
+        (9, "pagecounts-20240301-020000", "en Old 900 1\n", dt.datetime(2024, 3, 4, 4, 0, tzinfo=UTC)),
+        (10, "pagecounts-20240304-010059", "en G 4 1\n", dt.datetime(2024, 3, 4, 5, 0, tzinfo=UTC)),
+    ]
+    for files, at_once in ((FILES[:4], 1), (FILES[4:], 2), (more, 1)):
+        for file in files:
+            _land(landing, *file)
+        _run(start_fading_top(spark, f"{landing}/*/*", out, ckpt, max_files_per_trigger=at_once, state_partitions=2))
+    got = {(r.lang, r.rank, r.name): r.score for r in fading_top(spark, out).collect()}
+    fade = lambda views, age: views * 2 ** (-age / 12)
+    want = {("en", 1, "G"): 8 + fade(4, 1), ("en", 2, "E"): fade(50, 50), ("en", 3, "H"): 0.0,
+            ("de", 1, "D"): fade(1, 50), ("fr", 1, "F"): fade(2, 26)}
+    assert got.keys() == want.keys() and all(abs(got[key] - want[key]) < 1e-9 for key in want)

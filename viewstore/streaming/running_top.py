@@ -34,14 +34,14 @@ _SNAPSHOT = "lang string, name string, views bigint, rank int"
 _KEY = ["lang", "name"]
 
 
-def _newest_snapshot(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+def newest_snapshot(spark: SparkSession, out: str, before: int | None = None, schema: str = _SNAPSHOT) -> DataFrame:
     """The snapshot of the latest batch (before the given one), found by folder name."""
     pattern, fs = hadoop_path(spark, f"{out.rstrip('/')}/batch_id=*")
     batches = [int(status.getPath().getName().split("=")[1]) for status in fs.globStatus(pattern) or []]
     batches = [batch for batch in batches if before is None or batch < before]
     if not batches:
-        return spark.createDataFrame([], _SNAPSHOT)
-    return spark.read.schema(_SNAPSHOT).parquet(f"{out.rstrip('/')}/batch_id={max(batches)}")
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{out.rstrip('/')}/batch_id={max(batches)}")
 
 
 def _ranked_below(new_views, new_name, old_views, old_name):
@@ -54,7 +54,7 @@ def _snapshot_writer(spark: SparkSession, out: str, checkpoint: str, k: int):
         # micro-batch, and a lost cache block is recomputed from the batch.
         changes = changes.select("lang", "name", F.col("views").cast("bigint").alias("views")).persist()
         try:
-            previous = _newest_snapshot(spark, out, before=batch_id)
+            previous = newest_snapshot(spark, out, before=batch_id)
             unchanged = previous.select("lang", "name", "views").join(changes.select(*_KEY), _KEY, "left_anti")
             top = top_pages(unchanged.unionByName(changes), k, rank="rank")
 
@@ -113,4 +113,4 @@ def start_running_top(
 
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     """The newest top list written by ``start_running_top`` (empty before the first)."""
-    return _newest_snapshot(spark, out).select("lang", "name", "views")
+    return newest_snapshot(spark, out).select("lang", "name", "views")
