@@ -53,6 +53,7 @@ QUERIES = {
     "title_suggestions": store_jobs.title_suggestions,
     "page_view_sessions": store_jobs.page_view_sessions,
     "top10_date_ranges": store_jobs.top10_date_ranges,
+    "pack_store_days": store_jobs.pack_store_days,
     "traffic_shifts": store_jobs.traffic_shifts,
 }
 

@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewstore.operators import approx, forecast, misspellings, ranking, rollups, shifts, titles, together, trends
+from viewstore.operators import approx, families, forecast, misspellings, ranking, rollups, shifts, titles, together, trends
 from viewstore.operators.filters import keep_languages
 from viewstore.operators.quality import missing_hours, repeated_hour_loads
 from viewstore.plans.date_ranges import top_pages_of_all_ranges, write_run_totals
+from viewstore.plans.reach import write_name_sketches
+from viewstore.plans.reach import returning_pages as returning_pages_of_sketches
 from viewstore.plans.reports import top_report, write_top_report
 from viewstore.plans.tables import page_counts
 from viewstore.schema import DAY_COLUMNS, HOUR_COLUMNS, REPORT_SCHEMA
 from viewstore.session import fresh_path
+from viewstore.sinks.day_archive import read_day_archive, write_day_archive
 from viewstore.sinks.reports import read_report, write_csv, write_table
 
 TOTALS_SCHEMA = T.StructType(
@@ -275,3 +278,22 @@ def misspelt_titles(spark: SparkSession, folder: str) -> DataFrame:
 def pages_moving_together(spark: SparkSession, folder: str) -> DataFrame:
     """Pages of different languages whose hourly traffic rises and falls together."""
     return together.pages_moving_together(page_counts(spark, folder))
+
+
+def title_families(spark: SparkSession, folder: str) -> DataFrame:
+    """Title beginnings that hold at least a hundredth of their language's views."""
+    return families.title_families(page_counts(spark, folder))
+
+
+def returning_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct pages of every range of days, and how many also had views in the days before."""
+    sketches = fresh_path(spark, "name-sketches")
+    write_name_sketches(page_counts(spark, folder), sketches)
+    return returning_pages_of_sketches(spark, sketches)
+
+
+def pack_store_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Compressed text archive of the store, one line per page and day with the views of every hour."""
+    out = fresh_path(spark, "day-archive")
+    write_day_archive(page_counts(spark, folder), out)
+    return read_day_archive(spark, out)
