@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import itertools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -79,11 +80,14 @@ class WordTokenizer:
 
     Each distinct word is tokenized once and remembered.  A mark such as a
     comma after an ASCII letter counts as a word of its own, as the tokenizer
-    never joins those either.
+    never joins those either.  Words are remembered in lower case, which is too
+    coarse for special tokens: texts that hold one, in any case, go to the
+    tokenizer whole.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(os.fspath(path))
+        self.special = "|".join(re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values())
         self._forget()
 
     def _forget(self) -> None:
@@ -110,7 +114,12 @@ class WordTokenizer:
         number = self.size[at][which]
         out = np.concatenate(([0], np.cumsum(number)))
         all_ids = self.ids[np.repeat(self.begin[at][which] - out[:-1], number) + np.arange(out[-1])]
-        return [all_ids[out[a] : out[b]] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        ids = [all_ids[out[a] : out[b]] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        if self.special:
+            special = pa.compute.match_substring_regex(texts, self.special, ignore_case=True).fill_null(False)
+            for row in np.flatnonzero(special.to_numpy(zero_copy_only=False)).tolist():
+                ids[row] = np.array(self.tokenizer.encode(texts[row].as_py(), add_special_tokens=False).ids, "<u4")
+        return ids
 
     def _learn(self, hashes: np.ndarray, at: np.ndarray, words: list[str]) -> None:
         found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .staging import stage
-from .text import SPACE_RUN, let, trimmed
+from .text import SPACE_RUN, let, trimmed, unused
 
 WINDOW = 3
 # Fewer lines are a passage of their own if they hold so many words.
@@ -23,39 +23,47 @@ def drop_repeated_lines(docs: DataFrame, *, id_column: str = "doc_id", text_colu
 
     Lines are compared without surrounding white space; lines without words
     belong to no run and stay.  Null texts and rows without an id pass as they
-    are.  Rows that repeat an id count as one document.  A text can end up
-    empty when all its lines are found elsewhere.
+    are.  Rows that repeat an id and a text count as one document; other rows
+    with the same id are documents of their own.  A text can end up
+    empty when all its lines are found elsewhere.  If ``docs`` has a column
+    ``n_removed_lines`` already, it stays, and the new one gets a ``_`` more.
     """
     runs = stage(
         docs.filter(F.col(id_column).isNotNull())
-        .select(F.col(id_column).alias("id"), F.explode(_runs(F.col(text_column))).alias("run"))
-        .select("id", "run.*"),
+        .select(_document(F.col(id_column), F.col(text_column)).alias("doc"), F.explode(_runs(F.col(text_column))).alias("run"))
+        .select("doc", "run.*"),
         "line-runs",
     )
     first = stage(
-        runs.groupBy("run").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("places")).filter("places > 1"),
+        runs.groupBy("run").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("places")).filter("places > 1"),
         "repeated-runs",
     )
     later = (
-        runs.join(first, "run").filter(F.struct("id", "at") != F.col("first"))
-        .groupBy("id").agg(F.collect_set(F.struct("at", "lines")).alias("cut"))
-        .select(F.col("id").alias("cut_id"), "cut")
+        runs.join(first, "run").filter(F.struct("doc", "at") != F.col("first"))
+        .groupBy("doc").agg(F.collect_set(F.struct("at", "lines")).alias("cut"))
+        .select(F.col("doc.id").alias("cut_id"), F.col("doc.text_hash").alias("cut_hash"), "cut")
     )
     # The rows travel as one value, so that no column of theirs can clash.
     rows = docs.select(F.struct(*(F.col(name) for name in docs.columns)).alias("row"))
     # The cuts grow with the corpus, so they are never broadcast.
     cuts = stage(later, "cuts").hint("merge")
-    kept = rows.join(cuts, F.col("row")[id_column] == F.col("cut_id"), "left")
     text = F.col("row")[text_column]
+    own = _document(F.col("row")[id_column], text)
+    kept = rows.join(cuts, (own["id"] == F.col("cut_id")) & (own["text_hash"] == F.col("cut_hash")), "left")
     cleaned = F.when(F.col("cut").isNull(), F.struct(text.alias("text"), F.lit(0).alias("removed"))).otherwise(
         _without(text, F.col("cut"))
     )
     columns = [F.col("cleaned.text").alias(name) if name == text_column else F.col("row")[name].alias(name) for name in docs.columns]
     return kept.select("row", cleaned.alias("cleaned")).select(
-        *columns, F.col("cleaned.removed").cast("long").alias("n_removed_lines")
+        *columns, F.col("cleaned.removed").cast("long").alias(unused("n_removed_lines", docs.columns))
     )
 
 
+def _document(id_: Column, text: Column) -> Column:
+    """What tells a document apart, in the order in which documents come first."""
+    return F.struct(id_.alias("id"), F.xxhash64(text).alias("text_hash"))
+
+
 def _worded(text: Column) -> Column:
     """The lines with words, as ``(line, i)``."""
     lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(trimmed(line).alias("line"), i.alias("i")))

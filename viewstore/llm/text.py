@@ -33,3 +33,11 @@ def runs(items: Column, width: int, hashed: Callable[..., Column] = F.xxhash64)
     """``hashed`` of every run of ``width`` items; of all of them if they are fewer."""
     each = F.transform(items, lambda item, i: hashed(item, *(F.get(items, i + step) for step in range(1, width))))
     return F.slice(each, F.lit(1), F.greatest(F.size(items) - (width - 1), F.lit(1)))
+
+
+def unused(name: str, columns: list[str]) -> str:
+    """``name`` with as many ``_`` added as it takes to differ from all ``columns``."""
+    taken = {column.lower() for column in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -148,23 +148,25 @@ def toxic_passages(places: list[int], odds: list[float], drift: float = DRIFT) -
     """All maximal scoring segments, given where the words with positive scores stand.
 
     Every word between them scores ``-drift``.  Each open segment remembers the
-    running total before and after it; a new one is joined with the last that
-    began lower, unless that one had already reached as high.
+    running total before and after it, and which one before it was the last to
+    begin lower.  A new one is joined with the last that began lower, unless that
+    one had already reached as high.  Those in between are never looked at twice,
+    so the time grows with the number of words.
     """
-    open_: list[tuple[int, int, float, float]] = []
+    open_: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for place, gain in zip(places, odds, strict=True):
         before = total - drift * (place - last - 1)
         total, last = before + gain, place
-        start, low = place, before
-        while True:
-            below = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][2] < low), None)
-            if below is None or open_[below][3] >= total:
-                break
-            start, low = open_[below][0], open_[below][2]
+        start, low, below = place, before, len(open_) - 1
+        while below >= 0 and open_[below][2] >= low:
+            below = open_[below][4]
+        while below >= 0 and open_[below][3] < total:
+            start, _, low, _, earlier = open_[below]
             del open_[below:]
-        open_.append((start, place + 1, low, total))
-    return [(start, end, high - low) for start, end, low, high in open_]
+            below = earlier
+        open_.append((start, place + 1, low, total, below))
+    return [(start, end, high - low) for start, end, low, high, _ in open_]
 
 
 def _chance(passages: list[tuple[int, int, float]], words: int) -> float:
