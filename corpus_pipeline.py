@@ -16,6 +16,7 @@ from viewstore.llm.packing import pack
 from viewstore.llm.quality_rules import keep_good
 from viewstore.llm.repeated_lines import drop_repeated_lines
 from viewstore.llm.staging import stage
+from viewstore.llm.text import unused
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -25,36 +26,39 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that came earlier; those with nothing of their own go."""
-    cleaned = drop_repeated_lines(docs).filter(
-        (F.col("n_removed_lines") == 0) | F.col("text").rlike("[^ \\t-\\r]")
+    cleaned = drop_repeated_lines(docs)
+    # The count of removed lines is the last column.
+    cleaned = cleaned.filter(
+        (F.col(cleaned.columns[-1]) == 0) | F.col("text").rlike("[^ \\t-\\r]")
     )
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row_number``, since ids can be missing or repeat; written, so that it stays the same."""
-    return stage(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-rows")
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a row number, since ids can be missing or repeat, and its column; written, so that it stays the same."""
+    number = unused("row_number", docs.columns)
+    return stage(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-rows"), number
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each group of near-duplicates: the smallest id, or any row if none has one."""
-    rows = _numbered(docs)
-    groups = near_duplicates(rows, id_column="row_number").select(F.col("doc_id").alias("row_number"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number"))
+    rows, number = _numbered(docs)
+    groups = near_duplicates(rows, id_column=number).select(F.col("doc_id").alias(number), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", number))
     kept = stage(
-        rows.select("row_number", "doc_id").join(groups, "row_number")
-        .groupBy("component_id").agg(first.alias("first")).select("first.row_number"),
+        rows.select(number, "doc_id").join(groups, number)
+        .groupBy("component_id").agg(first.alias("first")).select(f"first.{number}"),
         "kept-rows",
     )
-    return rows.join(kept, "row_number", "left_semi").select(*docs.columns)
+    return rows.join(kept, number, "left_semi").select(*docs.columns)
 
 
 def clean_of_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
-    rows = _numbered(docs)
-    found = find_benchmark_items(rows, table(spark, folder, "benchmark"), id_column="row_number")
-    leaks = stage(found.select(F.col("doc_id").alias("row_number")).distinct(), "leaks")
-    return rows.join(leaks, "row_number", "left_anti").select(*docs.columns)
+    rows, number = _numbered(docs)
+    found = find_benchmark_items(rows, table(spark, folder, "benchmark"), id_column=number)
+    leaks = stage(found.select(F.col("doc_id").alias(number)).distinct(), "leaks")
+    return rows.join(leaks, number, "left_anti").select(*docs.columns)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
