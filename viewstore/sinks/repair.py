@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewstore.functions.predicates import has_colon
 from viewstore.operators.joins import join_small, materialize
-from viewstore.schema import HOUR_COLUMNS, STORE_COLUMNS
+from viewstore.schema import HOUR_COLUMNS, STORE_COLUMNS, STORE_SCHEMA
 from viewstore.sinks.store_writer import empty_hours, overwrite_hours
 from viewstore.sources.store import read_store_table
 
@@ -30,11 +30,14 @@ def repair_store(spark: SparkSession, root: str, files_per_hour: int = 4) -> Dat
         .groupBy(*HOUR_COLUMNS).agg(F.min(F.when(~namespaced, F.col("times"))).alias("copies"), F.max(namespaced).alias("namespaced"))
         .where("copies > 1 OR namespaced").select(*HOUR_COLUMNS, "copies")
     )
-    if damaged.isEmpty():
+    # One label set per damaged hour.
+    folders = ["/".join(f"{column}={hour[column]}" for column in HOUR_COLUMNS) for hour in damaged.collect()]
+    if not folders:
         return damaged
-    # Read again, now only the folders of damaged hours.
+    root = root.rstrip("/")
+    hurt = spark.read.schema(STORE_SCHEMA).option("basePath", root).parquet(*(f"{root}/{folder}" for folder in folders))
     kept = (
-        join_small(rows.where(~namespaced), damaged, list(HOUR_COLUMNS))
+        join_small(hurt.where(~namespaced), damaged, list(HOUR_COLUMNS))
         .groupBy(*STORE_COLUMNS, "copies").agg(times)
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("times") / F.col("copies")).cast("int"))))
     )

@@ -119,8 +119,11 @@ def _clock(base_name: Column) -> Column:
 
 
 def _put(rows: DataFrame, batch_id: int, path: str) -> None:
-    """Write a batch's rows by clock hour; the same batch again replaces them."""
+    """Write a batch's rows by clock hour; the same batch again replaces them.
+
+    New files mostly belong to one or two hours, whose rows several tasks share.
+    """
     (
-        rows.withColumn("batch_id", F.lit(batch_id).cast("long")).repartition("clock")
+        rows.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", "clock")
         .write.partitionBy("clock", "batch_id").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     )
