@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from .components import components
 from .staging import stage
+from .text import let
 
 # Lines on which a pair must meet to be compared.
 MEETINGS = 2
@@ -102,12 +103,11 @@ def near_vectors(
 def _unit(vector: Column) -> Column:
     """The vector at length one in double precision; null if it has no direction."""
     entries = F.transform(vector, lambda c: c.cast("double"))
-    largest = F.array_max(F.transform(entries, F.abs))
-    sound = F.forall(vector, lambda c: c.isNotNull()) & (largest > 0) & (largest < float("inf"))
-    scaled = F.transform(entries, lambda c: c / largest)
-    return F.when(sound, F.transform(
-        F.array(scaled), lambda v: F.transform(v, lambda c: c / F.sqrt(_dot(v, v)))
-    )[0])
+    sound = F.forall(vector, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf"))) & F.exists(vector, lambda c: c != 0)
+    shrunk = lambda v: let(F.array_max(F.transform(v, F.abs)), lambda largest: F.transform(v, lambda c: c / largest))
+    scaled = lambda v: let(F.sqrt(_dot(v, v)), lambda length: F.transform(v, lambda c: c / length))
+    # Entries shrink first, so that no square leaves the range of doubles.
+    return F.when(sound, let(let(entries, shrunk), scaled))
 
 
 def _dot(a: Column, b: Column) -> Column:
