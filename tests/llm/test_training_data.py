@@ -269,3 +269,18 @@ def test_pipeline_keeps_columns_of_its_own_names(spark):
     text = " ".join(prose(51, 80))
     docs = spark.createDataFrame([(1, text, 7, "k"), (2, text, 8, "l")], "doc_id long, text string, row_number int, n_removed_lines string")
     assert [tuple(r) for r in one_of_each(spark, docs, "").collect()] == [(1, text, 7, "k")]
+
+
+def test_secrets_are_found_by_their_names(spark):
+    # Made-up keys.
+    key = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
+    texts = [f'x token = "{key}" y', f"API_KEY:{key}", f"commit {key}", "token = short1", "my password is long but has no digits", f"secret='{key}'"]
+    texts += [f'use token = "k-{i}-12345-{i}" now' for i in range(3)] + [f'use token = "{i}{key}"' for i in range(9)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [tuple(s) for s in r.found] for r in find_personal_data(docs).collect()}
+    value = lambda text: (text.index(key), text.index(key) + 40)
+    assert [found[i] for i in range(6)] == [
+        [("secret", *value(texts[0]))], [("secret", *value(texts[1]))], [], [], [], [("secret", *value(texts[5]))]
+    ]
+    # Too short for a secret by itself, but where secrets stand.
+    assert [len(found[i]) for i in (6, 7, 8)] == [1, 1, 1]

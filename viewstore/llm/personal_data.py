@@ -19,6 +19,8 @@ from .hashing import pieces
 from .staging import stage
 
 KINDS = ("email", "ip", "card", "phone")
+# Keys and passwords have no form of their own; a name in front of them gives them away.
+SECRET = "secret"
 # Rounds of scoring, the trust a pattern needs, and distinct data it must introduce.
 ROUNDS, TRUSTED, LEAST_SUPPORT = 3, 0.6, 5
 
@@ -36,6 +38,10 @@ _AT, _DOT = r"(?:@|\x20?[(\[{]\x20?at\x20?[)\]}]\x20?)", r"(?:\.|\x20?[(\[{]\x20
 _ADDRESS = re.compile(rf"(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)*+", re.IGNORECASE)
 _GROUPS = re.compile(r"(?<![^\s\"'|,;<>(])[+(]{0,2}[0-9]{1,8}(?:[\x20().-]{1,3}[0-9]{2,8})+(?![\w:])")
 _PHONE_DIGITS = range(7, 16)
+_SECRET = re.compile(
+    r"(?<![A-Za-z])(?:api[_-]?key|access[_-]?key|secret|token|password|passwd)[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
+    r"(?P<value>(?=[^\s\"']*[0-9])[A-Za-z0-9+/_.=-]{16,})", re.IGNORECASE,
+)
 _BEFORE = re.compile(r"(\S+)\s+(\S+)\s*[\"'(]?\Z")
 _CONTEXT = 80
 
@@ -47,7 +53,8 @@ def find_personal_data(docs: DataFrame, *, id_column: str = "doc_id", text_colum
     """Return ``(doc_id, base, found)``, spans of ``(kind, start, end)`` in code points.
 
     ``base`` has what the forms recognise, ``found`` what context adds, under
-    the kind that its pattern mostly introduces.  A null text is empty.  Rows
+    the kind that its pattern mostly introduces, and secrets that are assigned
+    to a name such as ``token`` or ``api_key``.  A null text is empty.  Rows
     with the same id count as one document for ``found``; rows without one get
     only ``base``.
     """
@@ -57,9 +64,12 @@ def find_personal_data(docs: DataFrame, *, id_column: str = "doc_id", text_colum
     )
     seen = stage(scanned.select("doc_id", F.explode("seen").alias("s")).select("doc_id", "s.*"), "seen")
     patterns = _trusted(seen)
+    place = ["doc_id", "kind", "start", "end"]
+    by_context = seen.filter("kind IS NULL").join(patterns, "pattern").withColumn("kind", F.col("trusted_kind"))
+    added = by_context.select(*place).unionByName(seen.filter(F.col("kind") == SECRET).select(*place))
     found = stage(
-        seen.filter("kind IS NULL AND doc_id IS NOT NULL").join(patterns, "pattern")
-        .groupBy(F.col("doc_id").alias("found_id")).agg(F.collect_set(F.struct(F.col("trusted_kind").alias("kind"), "start", "end")).alias("found")),
+        added.filter("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("found_id"))
+        .agg(F.collect_set(F.struct("kind", "start", "end")).alias("found")),
         "found",
     )
     return scanned.join(found, F.col("doc_id") == F.col("found_id"), "left").select(
@@ -69,7 +79,7 @@ def find_personal_data(docs: DataFrame, *, id_column: str = "doc_id", text_colum
 
 def in_order(spans: Column) -> Column:
     """``kind:start:end`` of all spans, by start and kind, joined by commas."""
-    rank = lambda kind: F.array_position(F.array(*map(F.lit, KINDS)), kind)
+    rank = lambda kind: F.array_position(F.array(*map(F.lit, (*KINDS, SECRET))), kind)
     placed = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), rank(s["kind"]).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))
     return F.array_join(F.transform(F.array_sort(placed), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -150,26 +160,28 @@ def _card(match: str) -> bool:
 def _contexts(text: str, base: list[tuple[str, int, int]]) -> list[dict]:
     """The known data and the unknown identifiers of a text, with the words before them."""
     digits = lambda match: sum(c.isdigit() for c in match[0])
-    spans = _with_free(list(base), _ADDRESS.finditer(text))
+    spans = _with_free(list(base), _SECRET.finditer(text), SECRET, "value") if "=" in text or ":" in text else list(base)
+    spans = _with_free(spans, _ADDRESS.finditer(text))
     if re.search("[0-9]", text):
         spans = _with_free(spans, (m for m in _GROUPS.finditer(text) if digits(m) in _PHONE_DIGITS))
         spans = _with_free(spans, (m for m in _TOKEN.finditer(text) if digits(m) >= 5))
     found = []
     for kind, start, end in spans:
         before = _BEFORE.search(text, max(0, start - _CONTEXT), start)
-        if before:
-            pattern = re.sub("[0-9]", "9", f"{before[1]} {before[2]}".lower())
+        if before or kind == SECRET:
+            # A secret at the very beginning has no pattern, but is one all the same.
+            pattern = re.sub("[0-9]", "9", f"{before[1]} {before[2]}".lower()) if before else None
             found.append({"kind": kind, "start": start, "end": end, "pattern": pattern, "value": text[start:end]})
     return found
 
 
-def _with_free(spans: list[tuple], matches: Iterator[re.Match]) -> list[tuple]:
-    """``spans`` and, of unknown kind, the matches that overlap none of them."""
+def _with_free(spans: list[tuple], matches: Iterator[re.Match], kind: str | None = None, group: int | str = 0) -> list[tuple]:
+    """``spans`` and, as ``kind``, the matches that overlap none of them."""
     taken = sorted((start, end) for _, start, end in spans)
     free, at = [], 0
     for match in matches:
-        while at < len(taken) and taken[at][1] <= match.start():
+        while at < len(taken) and taken[at][1] <= match.start(group):
             at += 1
-        if at == len(taken) or taken[at][0] >= match.end():
-            free.append((None, *match.span()))
+        if at == len(taken) or taken[at][0] >= match.end(group):
+            free.append((kind, *match.span(group)))
     return spans + free
