@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text hashed at a time; each takes about 40 bytes of working memory.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 250_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _FOLD = np.uint64(0xC2B2AE3D27D4EB4F)
