@@ -13,6 +13,7 @@ from viewstore.llm import toxicity
 from viewstore.llm.archive_audit import audit
 from viewstore.llm.chat_perspectives import perspectives
 from viewstore.llm.decontamination import find_benchmark_items
+from viewstore.llm import near_duplicates as near_duplicates_module
 from viewstore.llm.near_duplicates import near_duplicates
 from viewstore.llm.packing import pack
 from viewstore.llm.personal_data import find_personal_data
@@ -61,6 +62,25 @@ def test_near_duplicates_match_brute_force(spark):
     assert got[1].n_shingles == 0 and got[6].n_shingles == 1
 
 
+def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
+    compared = []
+    compare = near_duplicates_module._compare
+    monkeypatch.setattr(
+        near_duplicates_module, "_compare",
+        lambda blocks, *rest: compared.append(blocks.count()) or compare(blocks, *rest),
+    )
+    # Three fifths of each page are the template, so no two pages are near-duplicates but the planted ones.
+    template = " ".join(prose(1, 300))
+    for pages in (400, 800):
+        texts = [(i, f"{template} {' '.join(prose(1000 + i, 200))}") for i in range(pages)]
+        texts.append((pages, texts[7][1] + " and more"))
+        groups = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"))
+        assert [r.doc_id for r in groups.filter("NOT kept").collect()] == [pages]
+        compared.append(None)
+    once, twice = (sum(part) for part in (compared[:2], compared[3:5]))
+    assert twice <= 3 * max(once, 100)
+
+
 def test_one_row_of_each_group_stays(spark):
     a, b, c = (" ".join(prose(seed, 60)) for seed in (41, 42, 43))
     rows = [(None, a), (7, a), (7, a), (8, f"{a} x"), (None, b), (None, b), (9, c)]

@@ -11,7 +11,10 @@ Groups of copies can be large, so no list is expanded into pairs:
 * two sketches that are alike must share one of their rarer values, so each
   document enters only the lists of those;
 * each list compares its members with one central member, and afterwards only
-  members still outside that member's group with the rest, in bounded blocks.
+  members still outside that member's group with the rest, in bounded blocks;
+* those get longer sketches first, so that pages of one template, alike in much
+  of their text but never linked, no longer meet unless they share about two
+  thirds of it.
 """
 
 from __future__ import annotations
@@ -28,8 +31,9 @@ from .components import components
 from .hashing import pieces, shingle_hashes, shingle_sets, word_hashes
 from .staging import stage
 
-# Retained shingle hashes per document.
-SKETCH_SIZE = 64
+# Retained shingle hashes per document, and per document compared with more than a centre.
+SKETCH_SIZE, LONG_SKETCH_SIZE = 64, 256
+SKETCH_COLUMNS = "id long, n_shingles long, set_a long, set_b long, sketch array<long>"
 # Documents on either side of one block of comparisons.
 BLOCK = 128
 
@@ -57,8 +61,7 @@ def near_duplicates(
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     sketches = stage(
         texts.mapInArrow(
-            lambda batches: _sketch(batches, shingle_words),
-            "id long, n_shingles long, set_a long, set_b long, sketch array<long>",
+            lambda batches: _sketch(batches, shingle_words, SKETCH_SIZE), SKETCH_COLUMNS
         ),
         "sketches",
     )
@@ -68,13 +71,19 @@ def near_duplicates(
         linkable.join(classes.select("id"), "id", "left_semi").dropDuplicates(["id"]).select("id", "n_shingles", "sketch"),
         "distinct-sketches",
     )
-    members = _lists(distinct, min_percent)
+    members = _lists(distinct, min_percent, SKETCH_SIZE)
     pairs = _central_pairs(members, distinct, min_percent)
     candidates = stage(texts.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "candidates")
 
     links = stage(_compare(_around_centre(pairs), candidates, shingle_words, min_percent), "near-links")
     groups = stage(components(links), "near-groups")
-    rest = _outsiders(members, groups)
+    undecided = candidates.join(_apart(members, groups), "id", "left_semi")
+    longer = stage(
+        undecided.mapInArrow(lambda batches: _sketch(batches, shingle_words, LONG_SKETCH_SIZE), SKETCH_COLUMNS)
+        .select("id", "n_shingles", "sketch"),
+        "long-sketches",
+    )
+    rest = _outsiders(_lists(longer, min_percent, LONG_SKETCH_SIZE), groups)
     more = stage(_compare(rest, candidates, shingle_words, min_percent), "far-links")
     if not more.isEmpty():
         groups = stage(components(links.union(more)), "all-groups")
@@ -94,7 +103,7 @@ def near_duplicates(
     )
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], width: int, retained: int) -> Iterator[pa.RecordBatch]:
     """Size, two hashes of the whole shingle set, and the smallest values."""
     for batch in batches:
         for part in pieces(batch, "text"):
@@ -105,7 +114,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
                 sizes.append(len(own))
                 first.append(int(own.sum()))
                 second.append(int((own * (own >> 7 | 1)).sum()))
-                kept.append(own[:SKETCH_SIZE])
+                kept.append(own[:retained])
             lengths = np.concatenate(([0], np.cumsum([len(x) for x in kept]))).astype(np.int32)
             sketch = pa.ListArray.from_arrays(pa.array(lengths), pa.array(np.concatenate(kept)))
             yield pa.RecordBatch.from_arrays(
@@ -114,18 +123,18 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
             )
 
 
-def _least_common(min_percent: int) -> int:
+def _least_common(min_percent: int, retained: int) -> int:
     """Values that the full sketches of two linked documents share at least.
 
-    Of the ``SKETCH_SIZE`` smallest values of the union, each is common with
+    Of the ``retained`` smallest values of the union, each is common with
     the probability of the similarity; 4.75 standard deviations below the
     mean leave about one link in a million at the very threshold.
     """
     share = min_percent / 100
-    return max(1, math.floor(SKETCH_SIZE * share - 4.75 * math.sqrt(SKETCH_SIZE * share * (1 - share))))
+    return max(1, math.floor(retained * share - 4.75 * math.sqrt(retained * share * (1 - share))))
 
 
-def _lists(distinct: DataFrame, min_percent: int) -> DataFrame:
+def _lists(distinct: DataFrame, min_percent: int, retained: int) -> DataFrame:
     """Inverted lists: ``(value, id, n_shingles, shared)``, only of each sketch's rarer values.
 
     If two sketches share at least ``c`` of ``k`` values, they share one of
@@ -134,10 +143,10 @@ def _lists(distinct: DataFrame, min_percent: int) -> DataFrame:
     """
     values = distinct.select("id", "n_shingles", F.explode("sketch").alias("value"))
     frequent = stage(values.groupBy("value").agg(F.count("*").alias("documents")).filter("documents > 1"), "values")
-    common = _least_common(min_percent)
-    size = F.least("n_shingles", F.lit(SKETCH_SIZE))
+    common = _least_common(min_percent, retained)
+    size = F.least("n_shingles", F.lit(retained))
     # A sketch that holds the whole set of both sides gives the exact bound.
-    whole = F.col("n_shingles") * 100 <= F.lit(SKETCH_SIZE * min_percent)
+    whole = F.col("n_shingles") * 100 <= F.lit(retained * min_percent)
     least = F.when(whole, F.ceil(F.col("n_shingles") * min_percent / 100)).otherwise(F.least(size, F.lit(common)))
     return stage(
         values.join(frequent, "value")
@@ -170,7 +179,7 @@ def _central_pairs(members: DataFrame, distinct: DataFrame, min_percent: int) ->
     return stage(
         pairs.join(distinct, "id").join(left, "centre")
         .filter(F.least("n", "n_shingles") * 100 >= F.greatest("n", "n_shingles") * min_percent)
-        .filter(both * SKETCH_SIZE >= F.size(union) * _least_common(min_percent))
+        .filter(both * SKETCH_SIZE >= F.size(union) * _least_common(min_percent, SKETCH_SIZE))
         .select("centre", "id"),
         "likely-pairs",
     )
@@ -189,6 +198,22 @@ def _around_centre(pairs: DataFrame) -> DataFrame:
     return centres.union(partners)
 
 
+def _placed(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of lists with the ``group`` that each belongs to so far."""
+    return stage(
+        members.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component"), "placed"
+    )
+
+
+def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Ids in lists of several groups whose members have not all been compared."""
+    placed = _placed(members, groups)
+    several = placed.groupBy("value").agg(
+        F.count("*").alias("members"), F.min("group").alias("least"), F.max("group").alias("most")
+    ).filter("members > 2 AND least != most").select("value")
+    return placed.join(several, "value", "left_semi").select("id").distinct()
+
+
 def _outsiders(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Blocks that compare what shares a list but not yet a group.
 
@@ -196,15 +221,13 @@ def _outsiders(members: DataFrame, groups: DataFrame) -> DataFrame:
     members of other groups are its outsiders.  All outsiders of a home are
     compared with its members and with each other, among similar sizes only.
     """
-    placed = stage(
-        members.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component"), "placed"
-    )
+    placed = _placed(members, groups)
     homes = stage(
         placed.groupBy("value").agg(
-            F.count("*").alias("members"), F.min("group").alias("least"), F.max("group").alias("most"),
+            F.min("group").alias("least"), F.max("group").alias("most"),
             F.max(F.struct("shared", (-F.col("id")).alias("id"), "group")).alias("best"),
         )
-        .filter("members > 2 AND least != most").select("value", F.col("best.group").alias("home")),
+        .filter("least != most").select("value", F.col("best.group").alias("home")),
         "homes",
     )
     step = math.log(1.25)
