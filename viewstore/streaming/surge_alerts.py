@@ -18,11 +18,13 @@ from viewstore.operators.filters import PageFilter, drop_namespaced
 from viewstore.operators.joins import join_small, materialize
 from viewstore.sources.deliveries import latest_per_path
 from viewstore.sources.dumps import valid_lines
+from viewstore.streaming.starting import start_query
 
-# Landed files lie at <landing>/<delivery number>/dumps/...
+# Landed files lie at <landing>/<delivery number>/dumps/...; later deliveries of a path have larger numbers.
 _DELIVERY = r"([0-9]+)/(dumps/.+)\z"
+_FILE = ["file_id", "path"]
 _FILES = "file_id long, path string, delivered_at timestamp, clock string, batch_id long"
-_SUMS = "file_id long, lang string, name string, views long, clock string, batch_id long"
+_SUMS = "file_id long, path string, lang string, name string, views long, clock string, batch_id long"
 _ALERTS = "lang string, name string, views long, avg_views double, clock string"
 
 
@@ -64,23 +66,21 @@ def start_surge_alerts(
             return
         location = F.col("path")
         arrived = spark.createDataFrame(files, landed.schema).select(
-            _file_id(location).alias("file_id"), F.regexp_extract(location, _DELIVERY, 2).alias("path"),
-            F.col("modificationTime").alias("delivered_at"), _clock(dump_base_name(location)).alias("clock"),
+            *_delivery(location), F.col("modificationTime").alias("delivered_at"), _clock(dump_base_name(location)).alias("clock"),
         )
         _put(arrived, batch_id, f"{out}/files")
         text = spark.read.text([file.path for file in files], lineSep="\n").select(
-            F.col("value").alias("line"), _file_id(F.col("_metadata.file_path")).alias("file_id"),
-            F.col("_metadata.file_name").alias("file_name"),
+            F.col("value").alias("line"), *_delivery(F.col("_metadata.file_path")),
         )
-        rows = valid_lines(text, "line", keep=("file_id", "file_name")).transform(page_filter)
-        sums = rows.groupBy("file_id", "file_name", "lang", "name").agg(F.sum("views").alias("views"))
-        _put(sums.withColumn("clock", _clock(F.col("file_name"))).drop("file_name"), batch_id, f"{out}/sums")
+        rows = valid_lines(text, "line", keep=_FILE).transform(page_filter)
+        sums = rows.groupBy(*_FILE, "lang", "name").agg(F.sum("views").alias("views"))
+        _put(sums.withColumn("clock", _clock(dump_base_name(F.col("path")))), batch_id, f"{out}/sums")
 
         clocks = [row.clock for row in arrived.select("clock").distinct().collect()]
         read = lambda schema, name: spark.read.schema(schema).parquet(f"{out}/{name}").where(F.col("clock").isin(clocks))
-        winners = latest_per_path(read(_FILES, "files")).select("file_id")
+        winners = latest_per_path(read(_FILES, "files")).select(*_FILE)
         totals = materialize(
-            join_small(read(_SUMS, "sums"), winners, "file_id")
+            join_small(read(_SUMS, "sums"), winners, _FILE)
             .groupBy("clock", "lang", "name").agg(F.sum("views").alias("views")).where(F.col("views") >= least_views)
         )
         # Only the averages of pages with enough views leave the large side.
@@ -97,7 +97,7 @@ def start_surge_alerts(
             .mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{out}/alerts")
         )
 
-    return listing.writeStream.option("checkpointLocation", checkpoint).foreachBatch(refresh).start()
+    return start_query(spark, listing.writeStream.option("checkpointLocation", checkpoint).foreachBatch(refresh))
 
 
 def surge_alerts(spark: SparkSession, out: str) -> DataFrame:
@@ -109,8 +109,9 @@ def surge_alerts(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-def _file_id(location: Column) -> Column:
-    return F.regexp_extract(location, _DELIVERY, 1).cast("long")
+def _delivery(location: Column) -> list[Column]:
+    """``file_id`` and ``path`` of a landed file."""
+    return [F.regexp_extract(location, _DELIVERY, 1).cast("long").alias("file_id"), F.regexp_extract(location, _DELIVERY, 2).alias("path")]
 
 
 def _clock(base_name: Column) -> Column:
