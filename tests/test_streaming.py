@@ -136,3 +136,15 @@ def test_fading_list_forgets_old_views(spark, tmp_path):
     want = {("en", 1, "G"): 8 + fade(4, 1), ("en", 2, "E"): fade(50, 50), ("en", 3, "H"): 0.0,
             ("de", 1, "D"): fade(1, 50), ("fr", 1, "F"): fade(2, 26)}
     assert got.keys() == want.keys() and all(abs(got[key] - want[key]) < 1e-9 for key in want)
+
+
+def test_fading_list_keeps_only_hours_that_count(spark, tmp_path):
+    landing, ckpt = tmp_path / "landing", tmp_path / "ckpt"
+    for day, at_hour in ((1, 5), (3, 6), (4, 7)):
+        landed = dt.datetime(2024, 3, day, at_hour, tzinfo=UTC)
+        _land(landing, day, f"pagecounts-202403{day:02}-040000.gz", f"en P{day} 8 1\n", landed)
+    _run(start_fading_top(spark, f"{landing}/*/*", str(tmp_path / "out"), str(ckpt), max_files_per_trigger=1))
+    stored = {int(folder.parent.name.removeprefix("clock=")) for folder in ckpt.glob("hourly_sums/clock=*/batch_id=*")}
+    hour = lambda day: int(dt.datetime(2024, 3, day, 4, tzinfo=UTC).timestamp()) // 3600
+    assert stored == {hour(3), hour(4)}
+    assert [(r.name, r.score) for r in fading_top(spark, str(tmp_path / "out")).orderBy("rank").collect()] == [("P4", 8.0), ("P3", 2.0)]
