@@ -21,7 +21,7 @@ from viewstore.sources.dumps import valid_lines
 from viewstore.streaming.starting import start_query
 
 # Landed files lie at <landing>/<delivery number>/dumps/...; later deliveries of a path have larger numbers.
-_DELIVERY = r"([0-9]+)/(dumps/.+)\z"
+_DELIVERY = r"[0-9]+/dumps/.+\z"
 _FILE = ["file_id", "path"]
 _FILES = "file_id long, path string, delivered_at timestamp, clock string, batch_id long"
 _SUMS = "file_id long, path string, lang string, name string, views long, clock string, batch_id long"
@@ -111,7 +111,8 @@ def surge_alerts(spark: SparkSession, out: str) -> DataFrame:
 
 def _delivery(location: Column) -> list[Column]:
     """``file_id`` and ``path`` of a landed file."""
-    return [F.regexp_extract(location, _DELIVERY, 1).cast("long").alias("file_id"), F.regexp_extract(location, _DELIVERY, 2).alias("path")]
+    place = F.regexp_extract(location, _DELIVERY, 0)
+    return [F.substring_index(place, "/", 1).cast("long").alias("file_id"), F.substring(place, F.locate("/", place) + 1, F.length(place)).alias("path")]
 
 
 def _clock(base_name: Column) -> Column:
