@@ -5,10 +5,11 @@ import gzip
 import os
 from pathlib import Path
 
+import pyarrow as pa
 
 from viewstore.sources.store import read_store
 from viewstore.streaming.fading_top import fading_top, start_fading_top
-from viewstore.streaming.hourly_totals import hourly_totals, start_language_hourly_stream
+from viewstore.streaming.hourly_totals import _partial_sums, hourly_totals, start_language_hourly_stream
 from viewstore.streaming.ingest_stream import start_ingest_stream
 from viewstore.streaming.running_top import latest_snapshot, start_running_top
 
@@ -82,6 +83,15 @@ def test_running_top_resumes(spark, tmp_path):
     assert final == [("de", "D", 5), ("en", "E", 50), ("en", "Late", 99), ("fr", "F", 2)]
 
 
+def test_lines_are_summed_before_they_leave_their_task():
+    landed = dt.datetime(2024, 3, 1, 1, tzinfo=UTC)
+    rows = [{"year": "2024", "month": "03", "day": "01", "hour": "000000", "lang": lang, "views": views, "landed_at": landed}
+            for lang, views in [("en", 2), ("de", 5), ("en", 3)]]
+    (sums,) = _partial_sums([pa.RecordBatch.from_pylist(rows)])
+    assert sorted((r["lang"], r["views"], r["lines"], r["landed_at"]) for r in sums.to_pylist()) == [
+        ("de", 5, 1, landed), ("en", 5, 2, landed)]
+
+
 def test_hourly_totals_close_and_drop_late(spark, tmp_path):
     landing, out, ckpt = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "ckpt")
     for f in FILES[:5]:

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 from functools import partial as partial_function
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +39,8 @@ OUTPUT_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in KEY_COLUMNS]
     + [T.StructField("views", T.LongType()), T.StructField("lines", T.LongType())]
 )
-# Per-file partial sums: one row per hour and language of each input task.
-_PARTIAL_SCHEMA = T.StructType(
-    OUTPUT_SCHEMA.fields
-    + [T.StructField("closes_ms", T.LongType()), T.StructField("landed_at", T.TimestampType())]
-)
+# Partial sums of each input task: one row per hour, landing time and language of a batch.
+_PARTIAL_SCHEMA = T.StructType(OUTPUT_SCHEMA.fields + [T.StructField("landed_at", T.TimestampType())])
 # State of one open hour: its languages with their running sums.
 STATE_SCHEMA = T.StructType(
     [
@@ -54,18 +52,11 @@ STATE_SCHEMA = T.StructType(
 )
 
 
-def _partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sum each input task's rows per hour and language before the shuffle."""
-    keys = list(KEY_COLUMNS)
+def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum each input task's rows per hour, landing time and language before the shuffle."""
     for batch in batches:
-        if batch.empty:
-            continue
-        yield (
-            batch.assign(lines=1)
-            .groupby(keys, as_index=False, sort=False)
-            .agg(views=("views", "sum"), lines=("lines", "sum"), closes_ms=("closes_ms", "max"),
-                 landed_at=("landed_at", "max"))
-        )
+        sums = pa.Table.from_batches([batch]).group_by([*KEY_COLUMNS, "landed_at"]).aggregate([("views", "sum"), ("views", "count")])
+        yield from sums.select([*KEY_COLUMNS, "views_sum", "views_count", "landed_at"]).rename_columns(_PARTIAL_SCHEMA.names).to_batches()
 
 
 def _close_hours(
@@ -112,18 +103,19 @@ def start_language_hourly_stream(
     """Start emitting closed hourly per-language totals of files landing under ``landing``.
 
     Each input task first sums its rows per hour and language, so the state
-    of an hour receives at most a few rows per file, however large the files.
+    of an hour receives few rows per file, and only those sums are tested for
+    being late.
     """
-    rows = read_dump_stream(spark, landing, max_files_per_trigger)
+    rows = read_dump_stream(spark, landing, max_files_per_trigger).select(*KEY_COLUMNS, "views", "landed_at")
     start = hour_start_utc(F.col("year"), F.col("month"), F.col("day"), F.substring("hour", 1, 2))
     closes = start + F.make_interval(hours=F.lit(1 + close_after_hours))
-    on_time = (
-        rows.withColumn("closes_at", closes)
+    partial = (
+        rows.mapInArrow(_partial_sums, _PARTIAL_SCHEMA)
+        .withColumn("closes_at", closes)
         .where(F.col("landed_at") <= F.col("closes_at"))
         .withColumn("closes_ms", F.unix_millis("closes_at"))
-        .select(*KEY_COLUMNS, "views", "closes_ms", "landed_at")
+        .drop("closes_at")
     )
-    partial = on_time.mapInPandas(_partial_sums, _PARTIAL_SCHEMA)
     # An on-time file lands at most this long after the start of its hour, so a
     # watermark this far behind never makes Spark drop its rows, whatever order
     # the files are read in.  The timeout is set as much earlier, so an hour
