@@ -1,8 +1,9 @@
 """Correlated pages of different languages, on a store made up for the test."""
 
 import numpy as np
+import pyarrow as pa
 
-from viewstore.operators.together import pages_moving_together
+from viewstore.operators.together import _directions, pages_moving_together
 from viewstore.schema import STORE_SCHEMA
 
 
@@ -27,5 +28,16 @@ def test_pairs_match_all_correlations(spark):
     assert all(abs(want[key] - value) < 1e-9 for key, value in got.items())
 
 
+def test_sketches_tell_unlike_series_apart():
+    draw = np.random.default_rng(6)
+    first, other = draw.random((2, 60))
+    series = [first, 3 * first + 0.1 * draw.random(60), other]
+    batch = pa.record_batch({"lang": ["a", "b", "c"], "name": ["x", "x", "x"], "places": [list(range(60))] * 3, "shares": series})
+    (built,) = _directions(60)([batch])
+    same, like, unlike = (np.array(sketch, np.int64) for sketch in built["sketch"].to_pylist())
+    differ = lambda a, b: int(np.bitwise_count((a ^ b).view(np.uint64)).sum())
+    assert differ(same, like) < 40 and differ(same, unlike) > 170
+
+
 def test_no_pages_no_pairs(spark):
     assert pages_moving_together(spark.createDataFrame([], STORE_SCHEMA)).isEmpty()

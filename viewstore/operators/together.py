@@ -3,7 +3,9 @@
 A page's hourly series, centred and scaled to length one, is a direction, and the
 correlation of two pages is the cosine between theirs.  Random planes cut space
 into cells, again and again; pages that correlate strongly meet in some cell with
-a known probability, and only pages that met are compared.
+a known probability, and only pages that met are compared.  First by the sides of
+further planes on which they lie, a few bytes a page; whole series are only brought
+together for the pairs that pass.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Share of the pairs right at the threshold that may never meet; stronger ones miss far less often.
 MISSED = 0.01
+# Planes of the first comparison, 64 to a number.
+SKETCH_PLANES = 512
 
 
 def pages_moving_together(store: DataFrame, correlation: float = 0.8, least_hours: int = 24) -> DataFrame:
@@ -51,7 +55,7 @@ def pages_moving_together(store: DataFrame, correlation: float = 0.8, least_hour
     )
     n = hours.count()
     pages = materialize(
-        series.mapInArrow(_directions(n), "lang string, name string, direction array<double>")
+        series.mapInArrow(_directions(n), "lang string, name string, direction array<double>, sketch array<long>")
         .withColumn("page", F.monotonically_increasing_id())
     )
     planes = max(1, math.ceil(math.log2(pages.count() + 1)))
@@ -61,7 +65,14 @@ def pages_moving_together(store: DataFrame, correlation: float = 0.8, least_hour
     )
     left, right = (cells.withColumnsRenamed({"page": f"page_{end}", "lang": f"lang_{end}"}) for end in "ab")
     pairs = left.join(right, ["turn", "cell"]).where("lang_a < lang_b").select("page_a", "page_b").distinct()
-    side = lambda end: pages.select(*(F.col(c).alias(f"{c}_{end}") for c in pages.columns))
+    sketch = lambda end: pages.select(F.col("page").alias(f"page_{end}"), F.col("sketch").alias(f"sketch_{end}"))
+    apart = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_PLANES // 64))
+    # Planes part a pair right at the threshold with this chance; six standard deviations more
+    # than expected happen to about one such pair in a billion.
+    part = math.acos(correlation) / math.pi
+    most = SKETCH_PLANES * part + 6 * math.sqrt(SKETCH_PLANES * part * (1 - part))
+    pairs = pairs.join(sketch("a"), "page_a").join(sketch("b"), "page_b").where(apart <= most).select("page_a", "page_b")
+    side = lambda end: pages.drop("sketch").select(*(F.col(c).alias(f"{c}_{end}") for c in ("lang", "name", "direction", "page")))
     product = F.aggregate(F.zip_with("direction_a", "direction_b", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
     return (
         pairs.join(side("a"), "page_a").join(side("b"), "page_b")
@@ -70,9 +81,11 @@ def pages_moving_together(store: DataFrame, correlation: float = 0.8, least_hour
 
 
 def _directions(hours: int):
-    """Series as centred vectors of length one."""
+    """Series as centred vectors of length one, with the sides of planes on which they lie."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The seeds from 0 on are those of the cells.
+        normals = np.random.default_rng([SKETCH_PLANES, hours]).normal(size=(hours, SKETCH_PLANES))
         for batch in batches:
             rows = np.repeat(np.arange(batch.num_rows), pa.compute.list_value_length(batch["places"]).to_numpy())
             series = np.zeros((batch.num_rows, hours))
@@ -81,12 +94,14 @@ def _directions(hours: int):
             length = np.linalg.norm(series, axis=1)
             # What rounding leaves of a constant share is not a direction.
             moving = length > 1e-12 * np.sqrt(hours)
-            directions = (series[moving] / length[moving, None]).ravel()
+            directions = series[moving] / length[moving, None]
+            sketches = np.packbits(directions @ normals > 0, axis=1).view(np.int64)
             kept = batch.filter(pa.array(moving))
-            ends = pa.array(np.arange(kept.num_rows + 1, dtype=np.int32) * hours)
-            yield pa.RecordBatch.from_arrays(
-                [kept["lang"], kept["name"], pa.ListArray.from_arrays(ends, pa.array(directions))], ["lang", "name", "direction"]
-            )
+            lists = [
+                pa.ListArray.from_arrays(np.arange(kept.num_rows + 1, dtype=np.int32) * values.shape[1], values.ravel())
+                for values in (directions, sketches)
+            ]
+            yield pa.RecordBatch.from_arrays([kept["lang"], kept["name"], *lists], ["lang", "name", "direction", "sketch"])
 
     return build
 
