@@ -4,10 +4,11 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from viewstore.operators import misspellings
 from viewstore.operators.misspellings import misspelt_titles
-from viewstore.operators.shifts import traffic_shifts
+from viewstore.operators.shifts import ROWS_PER_TASK, traffic_shifts, whole_pages
 from viewstore.plans.date_ranges import top_pages_between, top_pages_of_all_ranges, write_run_totals
 from viewstore.schema import STORE_SCHEMA
 
@@ -83,6 +84,14 @@ def test_shifts_match_a_comparison_of_all_hours(spark):
     assert got == want and got["risen"] == (15, 135)
 
 
+def test_more_rows_go_to_more_tasks_page_by_page(spark):
+    rows = store(spark, [("a", f"p{i % 40}", 1, 1, i // 40) for i in range(400)])
+    dealt = whole_pages(rows, 50 * ROWS_PER_TASK)
+    assert dealt.rdd.getNumPartitions() == 50
+    places = dealt.withColumn("task", F.spark_partition_id()).groupBy("name").agg(F.count_distinct("task").alias("tasks"))
+    assert {r.tasks for r in places.collect()} == {1}
+
+
 @pytest.mark.parametrize("short", [30, 7])
 def test_misspelt_titles_match_all_pairs(spark, monkeypatch, short):
     """With a small limit most names are found by their pieces."""

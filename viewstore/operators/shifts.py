@@ -10,12 +10,17 @@ hours are ever looked at, however long the time line is.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewstore.functions.hours import hour_start_utc
 from viewstore.operators.joins import join_small, materialize
 
+# Rows of the store for each task that sorts whole pages; a task's memory grows with them.
+ROWS_PER_TASK = 500_000
+
 
 def numbered_clock_hours(store: DataFrame) -> DataFrame:
     """The clock hours with any row, numbered from 0: ``(clock, hour_no, hour_start)``.
@@ -38,6 +43,12 @@ def page_hours(store: DataFrame, hours: DataFrame) -> DataFrame:
     return join_small(sums, hours.select("clock", "hour_no"), "clock").drop("clock")
 
 
+def whole_pages(rows: DataFrame, n_rows: int) -> DataFrame:
+    """``rows`` dealt out by page, to more tasks the more of the ``n_rows`` there are."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
+    return rows.repartition(tasks, "lang", "name")
+
+
 def traffic_shifts(store: DataFrame) -> DataFrame:
     """Each page's clearest lasting change of level, with how sure it is.
 
@@ -54,29 +65,28 @@ def traffic_shifts(store: DataFrame) -> DataFrame:
     positive, negative = (F.count_if(test).over(by_page) for test in (F.col("views") > 0, F.col("views") < 0))
     so_far = by_page.orderBy("hour_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     scored = (
-        page_hours(store, hours)
+        whole_pages(page_hours(store, hours), store.count())
         .withColumns({"fewer": rank(F.col("views").asc()), "more": rank(F.col("views").desc()), "absent": absent,
                       "per_absent_hour": positive - negative, "total": F.sum("views").over(by_page)})
         .withColumn("adds", F.col("more") - F.col("fewer") + F.when(F.col("views") > 0, -F.col("absent"))
                     .when(F.col("views") < 0, F.col("absent")).otherwise(0))
         .withColumns({"seen": F.count("*").over(so_far), "added": F.sum("adds").over(so_far), "views_so_far": F.sum("views").over(so_far)})
     )
-    # The cuts right before and right after this hour; ``cut`` is the number of hours before it.
-    before = F.struct(
-        F.col("hour_no").alias("cut"),
-        (F.col("added") - F.col("adds") + (F.col("hour_no") - F.col("seen") + 1) * F.col("per_absent_hour")).alias("strength"),
-        (F.col("views_so_far") - F.col("views")).alias("views_before"),
-    )
-    after = F.struct(
-        (F.col("hour_no") + 1).alias("cut"),
-        (F.col("added") + (F.col("hour_no") + 1 - F.col("seen")) * F.col("per_absent_hour")).alias("strength"),
-        F.col("views_so_far").alias("views_before"),
-    )
-    best = F.max_by(F.struct("cut", "strength", "views_before"), F.struct(F.abs("strength"), -F.col("cut"))).alias("best")
+
+    def at(cut, strength, views_before):
+        # The greatest is the strongest cut, of equal ones the earliest; ``cut`` is the number of hours before it.
+        found = F.struct(F.abs(strength).alias("size"), (-cut).alias("earlier"), cut.alias("cut"),
+                         strength.alias("strength"), views_before.alias("views_before"))
+        return F.when((cut > 0) & (cut < n), found)
+
+    hour_no, per_hour = F.col("hour_no"), F.col("per_absent_hour")
+    before = at(hour_no, F.col("added") - F.col("adds") + (hour_no - F.col("seen") + 1) * per_hour, F.col("views_so_far") - F.col("views"))
+    after = at(hour_no + 1, F.col("added") + (hour_no + 1 - F.col("seen")) * per_hour, F.col("views_so_far"))
+    # Grouped like the windows, so the rows are not sorted once more.
     shifts = (
-        scored.select("lang", "name", "total", F.explode(F.array(before, after)).alias("at")).select("lang", "name", "total", "at.*")
-        .where((F.col("cut") > 0) & (F.col("cut") < n)).groupBy("lang", "name", "total").agg(best)
-        .select("lang", "name", "total", "best.*").where("strength <> 0")
+        scored.select("lang", "name", "total", F.greatest(before, after).alias("at"))
+        .groupBy("lang", "name").agg(F.max("total").alias("total"), F.max("at").alias("best"))
+        .select("lang", "name", "total", "best.cut", "best.strength", "best.views_before").where("strength <> 0")
     )
     chance = 2 * F.exp(-6 * F.pow(F.col("strength").cast("double"), 2) / (float(n) ** 3 + float(n) ** 2))
     return join_small(shifts, hours.select(F.col("hour_no").alias("cut"), "hour_start"), "cut").select(
