@@ -35,8 +35,16 @@ def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` with a row number, since ids can be missing or repeat, and its column; written, so that it stays the same."""
+    """``docs`` with a column that tells its rows apart, and its name.
+
+    It repeats the ids if they do.  Where ids are missing or repeat, it is a row
+    number, and the rows are written, so that it stays the same.
+    """
     number = unused("row_number", docs.columns)
+    if dict(docs.dtypes)["doc_id"] == "bigint":
+        rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+        if rows == ids:
+            return docs.withColumn(number, F.col("doc_id")), number
     return stage(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-rows"), number
 
 
@@ -44,13 +52,15 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each group of near-duplicates: the smallest id, or any row if none has one."""
     rows, number = _numbered(docs)
     groups = near_duplicates(rows, id_column=number).select(F.col("doc_id").alias(number), "component_id")
+    members = stage(rows.select(number, "doc_id").join(groups, number), "group-members")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", number))
-    kept = stage(
-        rows.select(number, "doc_id").join(groups, number)
-        .groupBy("component_id").agg(first.alias("first")).select(f"first.{number}"),
-        "kept-rows",
+    firsts = (
+        members.groupBy("component_id").agg(first.alias("first"), F.count("*").alias("members")).filter("members > 1")
+        .select("component_id", F.col(f"first.{number}").alias("kept"))
     )
-    return rows.join(kept, number, "left_semi").select(*docs.columns)
+    # Far fewer rows go than stay, so the texts seldom need a shuffle.
+    surplus = stage(members.join(firsts, "component_id").filter(F.col(number) != F.col("kept")).select(number), "surplus-rows")
+    return rows.join(surplus, number, "left_anti").select(*docs.columns)
 
 
 def clean_of_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

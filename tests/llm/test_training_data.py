@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from corpus_pipeline import clean_of_benchmark, one_of_each
 from viewstore.llm import toxicity
 from viewstore.llm.archive_audit import audit
@@ -89,6 +90,18 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(got, key=str) == sorted([(7, a), (None, b), (9, c)], key=str)
 
 
+def test_documents_with_ids_of_their_own_are_not_written_again(spark, tmp_path, monkeypatch):
+    written = []
+    stage = corpus_pipeline.stage
+    monkeypatch.setattr(corpus_pipeline, "stage", lambda df, label: written.extend(df.columns) or stage(df, label))
+    leak, text = (" ".join(prose(seed, 60)) for seed in (46, 47))
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(3, text), (2, text), (5, f"{text} x"), (4, leak), (6, None)], "doc_id long, text string")
+    assert sorted(map(tuple, one_of_each(spark, docs, "").collect())) == [(2, text), (4, leak), (6, None)]
+    assert sorted(r.doc_id for r in clean_of_benchmark(spark, docs, str(tmp_path)).collect()) == [2, 3, 5, 6]
+    assert written and "text" not in written
+
+
 def test_rows_without_an_id_are_searched_for_benchmark_text(spark, tmp_path):
     leak, clean = prose(44, 60), " ".join(prose(45, 60))
     items = spark.createDataFrame([(1, " ".join(leak[10:40]))], "item_id long, text string")
